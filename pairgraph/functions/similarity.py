@@ -20,6 +20,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Spark re-evaluates an outer expression each time a lambda body mentions it (common
+    sub-expressions are not shared into higher-order functions), so per-element code that
+    needs a computed array or string must receive it as a variable.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def multiset_overlap(tags_a: Column | str, tags_b: Column | str) -> Column:
     """Multiset intersection size of two token lists given as occurrence tags.
 
@@ -50,12 +60,48 @@ def char_count_map(text: Column | str) -> Column:
     Each distinct character is counted by how much the string shrinks when it is removed,
     which runs as native string scans instead of a per-character lambda.
     """
-    s = _col(text)
-    return F.map_from_entries(F.transform(
+    return let(_col(text), lambda s: F.map_from_entries(F.transform(
         F.array_distinct(code_points(s)),
         lambda ch: F.struct(ch.alias("key"),
                             (F.length(s) - F.length(F.replace(s, ch, F.lit("")))).alias("value")),
-    ))
+    )))
+
+
+def item_count_map(items: Column | str) -> Column:
+    """map<item, count> of an array, NULL for NULL; one sort and linear passes, no shuffle.
+
+    The array is sorted; a value starts a run where it differs from its predecessor; each
+    run's count is the distance from its start to the next start.
+    """
+    def count_runs(arr: Column) -> Column:
+        n = F.size(arr)
+        prev = F.concat(F.array(F.lit(None).cast("string")),
+                        F.slice(arr, 1, F.greatest(n - 1, F.lit(0))))
+        is_start = F.zip_with(arr, prev, lambda x, p: p.isNull() | (x != p))
+        entries = F.filter(
+            F.arrays_zip(arr.alias("item"), is_start.alias("start"),
+                         F.sequence(F.lit(1), F.greatest(n, F.lit(1))).alias("pos")),
+            lambda e: e["start"] & e["item"].isNotNull())
+        empty = F.create_map().cast("map<string,bigint>")
+        return F.when(n == 0, empty).otherwise(let(entries, lambda ent: let(
+            F.transform(ent, lambda e: e["pos"]),
+            lambda starts: F.map_from_arrays(
+                F.transform(ent, lambda e: e["item"]),
+                F.zip_with(starts,
+                           F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))),
+                                    F.array(n + 1)),
+                           lambda a, b: (b - a).cast("bigint"))))))
+    sorted_items = F.array_sort(_col(items))
+    return F.when(sorted_items.isNull(), F.lit(None)).otherwise(let(sorted_items, count_runs))
+
+
+def occurrence_tags(counts: Column | str) -> Column:
+    """Occurrence tags of a count map: item k times gives item␀1 ... item␀k."""
+    return F.flatten(F.transform(
+        F.map_entries(_col(counts)),
+        lambda e: F.transform(F.sequence(F.lit(1), F.greatest(e["value"], F.lit(1))),
+                              lambda k: F.concat(e["key"], F.lit(TAG_SEPARATOR),
+                                                 k.cast("string")))))
 
 
 def map_overlap(counts_a: Column | str, counts_b: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pairgraph.functions import text as TX
 from pairgraph.operators import graph as G
 from pairgraph.operators.clean import paper_text_defaults
 from pairgraph.operators.pairs import attach_endpoints
-from pairgraph.operators.text import FEATURE_PREFIX, TEXT_FIELDS, char_bigrams, count_maps
+from pairgraph.operators.text import FEATURE_PREFIX, TEXT_FIELDS, char_bigrams
 
 # Feature columns in vector order (index 0 to 9).
 FEATURES = [
@@ -51,9 +51,9 @@ def paper_profiles(defaulted: DataFrame, stop_words: Iterable[str] | None,
 
     Columns: id, pub_year, and per text field ``<f>_tok`` (word profile: a count map, or an
     array of words for ``overlap='set'``), ``<f>_chr`` (character profile: a count map, or
-    distinct code points for ``similarity='set'``) and ``<f>_len`` (profile size).  Count
-    maps of words and bigrams are built with one shared explode-and-count of the node table;
-    character maps are narrow expressions.
+    distinct code points for ``similarity='set'``) and ``<f>_len`` (profile size).  All are
+    narrow projections of the node table: count maps come from sorting each array and
+    measuring its runs, or (for characters) from native string scans.
     """
     if overlap is not None and overlap not in OVERLAP_MODES:
         raise ValueError(f"overlap must be one of {OVERLAP_MODES}")
@@ -61,23 +61,20 @@ def paper_profiles(defaulted: DataFrame, stop_words: Iterable[str] | None,
         raise ValueError(f"similarity must be one of {SIMILARITY_MODES}")
     words = list(stop_words or [])
     cols = [F.col("id"), F.col("pub_year")]
-    counted = []
     for f in TEXT_FIELDS:
-        if overlap is not None:
-            cols.append(_token_array(f, words, overlap == "normalized").alias(f"{f}_tok"))
-            if overlap != "set":
-                counted.append(f"{f}_tok")
+        if overlap == "set":
+            cols.append(_token_array(f, words, False).alias(f"{f}_tok"))
+        elif overlap is not None:
+            tokens = _token_array(f, words, overlap == "normalized")
+            cols.append(S.item_count_map(tokens).alias(f"{f}_tok"))
         if similarity == "bag":
             cols += [S.char_count_map(f).alias(f"{f}_chr"), F.length(f).alias(f"{f}_len")]
         elif similarity == "set":
             cols.append(F.array_distinct(S.code_points(f)).alias(f"{f}_chr"))
         elif similarity == "bigram":
-            cols += [F.when(F.col(f).isNull(), F.lit(None)).otherwise(char_bigrams(f))
-                     .alias(f"{f}_chr"),
-                     F.greatest(F.length(f) - 1, F.lit(0)).alias(f"{f}_len")]
-            counted.append(f"{f}_chr")
-    profiles = defaulted.select(*cols)
-    return count_maps(profiles, "id", counted) if counted else profiles
+            grams = char_bigrams(f)
+            cols += [S.item_count_map(grams).alias(f"{f}_chr"), F.size(grams).alias(f"{f}_len")]
+    return defaulted.select(*cols)
 
 
 def text_pair_features(rows: DataFrame, profiles: DataFrame, overlap: str | None = "bag",

@@ -67,12 +67,18 @@ def count_maps(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
 
 
 def char_bigrams(text: str) -> "F.Column":
-    """Array of the k-1 bigrams of adjacent code points of a k-code-point string."""
-    s = F.col(text)
-    n = F.length(s)
-    grams = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                        lambda i: F.substring(s, i, 2))
-    return F.when(n >= 2, grams).otherwise(F.array().cast("array<string>"))
+    """Array of the k-1 bigrams of adjacent code points of a k-code-point string; [] if k < 2.
+
+    Built by pairing the code-point array with itself shifted by one, which is linear in the
+    text (indexing a UTF-8 string by code point position would be quadratic).
+    """
+    def pairs(cps):
+        n = F.size(cps)
+        return F.zip_with(F.slice(cps, 1, F.greatest(n - 1, F.lit(1))),
+                          F.slice(cps, 2, F.greatest(n - 1, F.lit(1))),
+                          lambda a, b: F.concat(a, b))
+    grams = S.let(S.code_points(text), pairs)
+    return F.when(F.length(text) >= 2, grams).otherwise(F.array().cast("array<string>"))
 
 
 def token_profiles(defaulted: DataFrame, stop_words: Iterable[str],
