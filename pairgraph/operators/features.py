@@ -25,6 +25,7 @@ from pairgraph.operators import graph as G
 from pairgraph.operators.clean import paper_text_defaults
 from pairgraph.operators.pairs import attach_endpoints
 from pairgraph.operators.text import FEATURE_PREFIX, TEXT_FIELDS, char_bigrams
+from pairgraph.session import ensure_checkpoint_dir
 
 # Feature columns in vector order (index 0 to 9).
 FEATURES = [
@@ -77,6 +78,16 @@ def paper_profiles(defaulted: DataFrame, stop_words: Iterable[str] | None,
     return defaulted.select(*cols)
 
 
+def stored_profiles(profiles: DataFrame) -> DataFrame:
+    """Compute the paper profiles once and keep them in the checkpoint folder.
+
+    Both endpoint joins read the profiles; without this the tokenizing would run once per
+    join.  The table is node-sized, not pair-sized, and the checkpoint also cuts the lineage.
+    """
+    ensure_checkpoint_dir(profiles.sparkSession)
+    return profiles.checkpoint(eager=True)
+
+
 def text_pair_features(rows: DataFrame, profiles: DataFrame, overlap: str | None = "bag",
                        similarity: str | None = "bag", time: bool = True) -> DataFrame:
     """Attach both papers' profiles to each row and compare them; unknown endpoints drop.
@@ -117,7 +128,7 @@ def link_features(papers: DataFrame, rows: DataFrame, stop_words: Iterable[str],
     ``overlap``/``similarity``/``neighbours`` choose multiset or set semantics.
     """
     defaulted = paper_text_defaults(papers, journal_mode=journal_mode)
-    profiles = paper_profiles(defaulted, stop_words, overlap, similarity)
+    profiles = stored_profiles(paper_profiles(defaulted, stop_words, overlap, similarity))
     text = text_pair_features(rows, profiles, overlap, similarity)
     graph_edges = edges if edges is not None else rows.select("src", "dst")
     cn = G.neighbour_overlap(rows, G.neighbour_counts(graph_edges), neighbours)

@@ -16,7 +16,7 @@ from pairgraph.operators import text as TXT
 from pairgraph.operators.clean import paper_text_defaults as _defaults
 from pairgraph.operators.features import (
     FEATURES, OVERLAP_FEATURES, SIMILARITY_FEATURES, link_features as _link_features,
-    paper_profiles, text_pair_features)
+    paper_profiles, stored_profiles, text_pair_features)
 from pairgraph.operators.pairs import dangling_pairs
 from pairgraph.operators.pairs import pair_endpoint_attributes as _endpoint_attributes
 from pairgraph.operators.pairs import time_distance as _time_distance
@@ -88,7 +88,7 @@ def dangling_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _text_features(spark, data_dir, overlap, similarity, with_stop_words=True):
     papers, pairs = tables(spark, data_dir, "papers", "labeled_pairs")
     words = stop_words(spark, data_dir) if with_stop_words else []
-    profiles = paper_profiles(_defaults(papers), words, overlap, similarity)
+    profiles = stored_profiles(paper_profiles(_defaults(papers), words, overlap, similarity))
     feats = text_pair_features(pairs, profiles, overlap, similarity, time=False)
     names = OVERLAP_FEATURES if overlap else SIMILARITY_FEATURES
     return feats.select("src", "dst", "label", *names)
