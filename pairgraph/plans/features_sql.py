@@ -84,18 +84,20 @@ JOIN nb a ON a.v = p.src JOIN nb b ON b.v = p.dst AND b.x = a.x
 GROUP BY ALL"""
 
 
-def _features_sql(defaulted: str, edges: str) -> str:
+def _features_sql(defaulted: str, edges: str, set_mode: bool = False,
+                  rows: str = _PAIR_ROWS, label: bool = True) -> str:
+    one = "1" if set_mode else "count(*)"
     return f"""
 WITH d AS ({defaulted}),
-rows_ AS ({_PAIR_ROWS}),
+rows_ AS ({rows}),
 tok AS ({_TOKENS}),
-tc AS (SELECT id, f, t, count(*) AS n FROM tok GROUP BY ALL),
+tc AS (SELECT id, f, t, {one} AS n FROM tok GROUP BY ALL),
 ov AS ({_OVERLAP_BAG}),
-ch AS ({_CHARS}),
+ch AS (SELECT id, f, c, {"1" if set_mode else "n"} AS n FROM ({_CHARS})),
 lens AS ({_LENS}),
 jc AS ({_JACCARD_BAG}),
 edges AS ({edges}),
-nb AS ({_NEIGHBOURS}),
+nb AS (SELECT v, x, {"1" if set_mode else "n"} AS n FROM ({_NEIGHBOURS})),
 cn AS ({_CN_BAG}),
 ovw AS (SELECT src, dst,
           CAST(coalesce(max(v) FILTER (WHERE f = 'title'), 0) AS INTEGER) AS ti,
@@ -109,7 +111,7 @@ jcw AS (SELECT src, dst,
           max(v) FILTER (WHERE f = 'journal') AS jo,
           max(v) FILTER (WHERE f = 'abstract') AS ab
         FROM jc GROUP BY ALL)
-SELECT r.src, r.dst, r.label,
+SELECT r.src, r.dst, {"r.label," if label else ""}
        coalesce(o.ti, 0) AS titles_intersection, coalesce(o.au, 0) AS authors_intersection,
        coalesce(o.jo, 0) AS journal_intersection, coalesce(o.ab, 0) AS abstract_intersection,
        CAST(abs(s.pub_year - t.pub_year) AS INTEGER) AS time_dist,
@@ -132,6 +134,15 @@ LINK_FEATURES_JOURNAL_BUG_SQL = _features_sql(
 LINK_FEATURES_POSITIVE_GRAPH_SQL = _features_sql(
     DEFAULTED_PAPERS, "SELECT src, dst FROM labeled_pairs WHERE label = 1")
 
+LINK_FEATURES_SET_MODE_SQL = _features_sql(
+    DEFAULTED_PAPERS, "SELECT src, dst FROM labeled_pairs", set_mode=True)
+
+LINK_FEATURES_CANDIDATES_SQL = _features_sql(
+    DEFAULTED_PAPERS, "SELECT src, dst FROM labeled_pairs",
+    rows="SELECT src, dst FROM candidate_pairs "
+         "WHERE src IN (SELECT id FROM papers) AND dst IN (SELECT id FROM papers)",
+    label=False)
+
 LINK_FEATURES_CITATION_GRAPH_SQL = _features_sql(
     DEFAULTED_PAPERS,
     "SELECT arg_min(citing, ingest_time) AS src, arg_min(cited, ingest_time) AS dst "
@@ -221,3 +232,74 @@ SELECT src, dst, label,
        WHEN src NOT IN (SELECT id FROM papers) THEN 'src' ELSE 'dst' END AS missing
 FROM labeled_pairs
 WHERE src NOT IN (SELECT id FROM papers) OR dst NOT IN (SELECT id FROM papers)"""
+
+
+LINK_FEATURES_WITH_TRIANGLES_SQL = f"""
+WITH lf AS ({LINK_FEATURES_SQL}), tri AS ({TRIANGLE_COUNT_SQL})
+SELECT lf.src, lf.dst, lf.label, a.triangles AS triangles_count_from,
+       b.triangles AS triangles_count_to,
+       titles_intersection, authors_intersection, journal_intersection, abstract_intersection,
+       time_dist, titles_jaccard, authors_jaccard, journal_jaccard, abstract_jaccard,
+       common_neighbours
+FROM lf JOIN tri a ON a.node_id = lf.src JOIN tri b ON b.node_id = lf.dst"""
+
+PAIR_ENDPOINT_ATTRIBUTES_SQL = f"""
+WITH d AS ({DEFAULTED_PAPERS})
+SELECT r.src, r.dst, r.label, s.pub_year AS pub_year_from, t.pub_year AS pub_year_to,
+       s.title AS title_from, t.title AS title_to, s.authors AS authors_from,
+       t.authors AS authors_to, s.journal AS journal_from, t.journal AS journal_to,
+       s.abstract AS abstract_from, t.abstract AS abstract_to
+FROM labeled_pairs r JOIN d s ON s.id = r.src JOIN d t ON t.id = r.dst"""
+
+WORD_TOKENS_SQL = f"""
+WITH d AS ({DEFAULTED_PAPERS})
+SELECT id, regexp_split_to_array(title, '{_WS}') AS title_tokens,
+       string_split(authors, ',') AS authors_tokens,
+       regexp_split_to_array(journal, '{_WS}') AS journal_tokens,
+       regexp_split_to_array(abstract, '{_WS}') AS abstract_tokens
+FROM d"""
+
+FILTERED_TOKENS_SQL = f"""
+WITH w AS ({WORD_TOKENS_SQL}), s AS (SELECT list(word) AS sw FROM stop_words)
+SELECT id,
+  list_filter(title_tokens, lambda t: NOT list_contains(s.sw, lower(t))) AS title_words,
+  list_filter(authors_tokens, lambda t: NOT list_contains(s.sw, lower(t))) AS authors_words,
+  list_filter(journal_tokens, lambda t: NOT list_contains(s.sw, lower(t))) AS journal_words,
+  list_filter(abstract_tokens, lambda t: NOT list_contains(s.sw, lower(t))) AS abstract_words
+FROM w, s"""
+
+
+def _bigrams(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL ELSE list_transform(range(1, len({col})), "
+            f"lambda i: {col}[i] || ' ' || {col}[i + 1]) END")
+
+
+WORD_BIGRAMS_SQL = f"""
+WITH f AS ({FILTERED_TOKENS_SQL})
+SELECT id, {_bigrams("title_words")} AS title_bigrams,
+       {_bigrams("authors_words")} AS authors_bigrams,
+       {_bigrams("journal_words")} AS journal_bigrams,
+       {_bigrams("abstract_words")} AS abstract_bigrams
+FROM f"""
+
+PAIR_NEIGHBOUR_LISTS_SQL = f"""
+WITH nl AS ({NEIGHBOUR_LISTS_SQL})
+SELECT r.src, r.dst, r.label, a.neighbours AS neighbours_from, b.neighbours AS neighbours_to
+FROM labeled_pairs r JOIN nl a ON a.node_id = r.src JOIN nl b ON b.node_id = r.dst"""
+
+TOKEN_OVERLAP_NORMALIZED_SQL = TOKEN_OVERLAP_SQL.replace(
+    f"tok AS ({_TOKENS})",
+    "tok AS (SELECT id, f, t FROM (SELECT id, f, "
+    "regexp_replace(lower(t), '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g') AS t "
+    f"FROM ({_TOKENS})) WHERE t <> '')")
+
+_BIGRAMS = """
+SELECT id, f, c, count(*) AS n FROM (
+  SELECT id, f, substring(s, i, 2) AS c
+  FROM (SELECT id, f, s, unnest(range(1, length(s))) AS i FROM (
+    SELECT id, 'title' AS f, title AS s FROM d UNION ALL SELECT id, 'authors', authors FROM d
+    UNION ALL SELECT id, 'journal', journal FROM d
+    UNION ALL SELECT id, 'abstract', abstract FROM d) WHERE length(s) >= 2))
+GROUP BY ALL"""
+
+CHAR_BIGRAM_JACCARD_SQL = CHAR_JACCARD_SQL.replace(f"ch AS ({_CHARS})", f"ch AS ({_BIGRAMS})")
