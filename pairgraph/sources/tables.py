@@ -77,9 +77,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     """Open table ``name`` as a streaming source with its explicit schema.
 
     The path is given as a glob so that a table stored as one file, as well as a folder that
-    keeps receiving new files, can be followed.
+    keeps receiving new files (also inside sub-folders, one per delivery), can be followed.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(data_dir, name) + "*")
