@@ -46,6 +46,13 @@ def word_bigrams(filtered: DataFrame, n: int = 2) -> DataFrame:
         "id", *[TX.word_ngrams(f"{f}_words", n).alias(f"{f}_bigrams") for f in TEXT_FIELDS])
 
 
+def prepare_text(defaulted: DataFrame, stop_words: Iterable[str], n: int = 2) -> DataFrame:
+    """Tokens, stop-word-filtered words and word n-grams of every field, in one projection."""
+    filtered = filtered_tokens(word_tokens(defaulted), stop_words)
+    grams = [TX.word_ngrams(f"{f}_words", n).alias(f"{f}_bigrams") for f in TEXT_FIELDS]
+    return filtered.select("*", *grams)
+
+
 def count_maps(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     """Turn array columns into map<item, count> columns, one row per key.
 
