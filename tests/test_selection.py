@@ -96,3 +96,15 @@ def test_classifier_quality(spark, data_root):
     assert metrics["train_rows"] == split.where("part = 'train'").count()
     for k in ("accuracy", "precision", "recall", "f1"):
         assert 0.0 <= metrics[k] <= 1.0
+
+
+def test_scored_candidates_rank_links_higher(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    scored = model.score_candidates(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labeled_pairs.parquet")
+    joined = scored.join(labels, ["src", "dst"])
+    means = {r.label: r.p for r in joined.groupBy("label").agg(F.avg("probability").alias("p"))
+             .collect()}
+    assert means[1] > means[0]
+    per_pair = scored.groupBy("src", "dst").agg(F.countDistinct("probability").alias("k"))
+    assert per_pair.where("k > 1").count() == 0
