@@ -117,8 +117,8 @@ def bag_jaccard(counts_a: Column | str, counts_b: Column | str,
                 size_a: Column | str, size_b: Column | str) -> Column:
     """m / (a + b - m) for two count maps of total sizes a and b; 0.0 if either is empty/NULL."""
     a, b = _col(size_a), _col(size_b)
-    m = map_overlap(counts_a, counts_b)
-    return F.when((a > 0) & (b > 0), m / (a + b - m)).otherwise(F.lit(0.0)).cast("double")
+    ratio = let(map_overlap(counts_a, counts_b), lambda m: m / (a + b - m))
+    return F.when((a > 0) & (b > 0), ratio).otherwise(F.lit(0.0)).cast("double")
 
 
 def set_jaccard(keys_a: Column | str, keys_b: Column | str) -> Column:

@@ -94,9 +94,13 @@ def text_pair_features(rows: DataFrame, profiles: DataFrame, overlap: str | None
 
     Adds the four ``*_intersection`` columns (if ``overlap``), ``time_dist`` (if ``time``)
     and the four ``*_jaccard`` columns (if ``similarity``), keeping the columns of ``rows``.
+    Every feature is symmetric, so the comparison runs once per unordered distinct pair
+    (repeated and reciprocal rows share it) and is joined back onto the rows.
     """
     prof_cols = [c for c in profiles.columns if c != "id"]
-    joined = attach_endpoints(rows, profiles, prof_cols)
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    unordered = rows.select(lo.alias("src"), hi.alias("dst")).distinct()
+    joined = attach_endpoints(unordered, profiles, prof_cols)
     out = {}
     for f in TEXT_FIELDS:
         a, b = F.col(f"{f}_tok_from"), F.col(f"{f}_tok_to")
@@ -114,7 +118,10 @@ def text_pair_features(rows: DataFrame, profiles: DataFrame, overlap: str | None
         elif similarity is not None:
             out[f"{FEATURE_PREFIX[f]}_jaccard"] = S.bag_jaccard(
                 a, b, F.col(f"{f}_len_from"), F.col(f"{f}_len_to"))
-    return joined.select(*rows.columns, *[v.alias(k) for k, v in out.items()])
+    per_pair = joined.select(F.col("src").alias("_lo"), F.col("dst").alias("_hi"),
+                             *[v.alias(k) for k, v in out.items()])
+    keyed = rows.withColumns({"_lo": lo, "_hi": hi})
+    return keyed.join(per_pair, ["_lo", "_hi"]).select(*rows.columns, *out.keys())
 
 
 def link_features(papers: DataFrame, rows: DataFrame, stop_words: Iterable[str],
