@@ -1,8 +1,9 @@
-"""Column expressions for comparing two papers' prepared text inside one pair row.
+"""Column expressions for preparing a paper's text once and comparing two papers per pair.
 
-Per-node preparation (occurrence tags, character count maps) is done once per paper by the
-operators in ``pairgraph.operators.text``; these expressions only combine two prepared
-values, so the per-pair cost is linear in the two texts.
+Per-paper preparation (count maps, occurrence tags, code points) runs once per paper; the
+pair expressions only combine two prepared values, so the per-pair cost is linear in the
+two profiles.  Word overlaps use occurrence tags and the built-in hash-based
+``array_intersect``; character overlaps use ``map_zip_with`` over small count maps.
 """
 
 from __future__ import annotations

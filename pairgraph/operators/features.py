@@ -50,11 +50,12 @@ def paper_profiles(defaulted: DataFrame, stop_words: Iterable[str] | None,
                    overlap: str | None = "bag", similarity: str | None = "bag") -> DataFrame:
     """One row per paper with everything its pair features need.
 
-    Columns: id, pub_year, and per text field ``<f>_tok`` (word profile: a count map, or an
-    array of words for ``overlap='set'``), ``<f>_chr`` (character profile: a count map, or
-    distinct code points for ``similarity='set'``) and ``<f>_len`` (profile size).  All are
-    narrow projections of the node table: count maps come from sorting each array and
-    measuring its runs, or (for characters) from native string scans.
+    Columns: id, pub_year, and per text field ``<f>_tok`` (word profile: occurrence tags, see
+    ``similarity.multiset_overlap``, or the plain words for ``overlap='set'``), ``<f>_chr``
+    (character profile: a count map, or the distinct code points for ``similarity='set'``)
+    and ``<f>_len`` (profile size).  All are narrow projections of the node table: word
+    counts come from sorting each array and measuring its runs, character counts from
+    native string scans.
     """
     if overlap is not None and overlap not in OVERLAP_MODES:
         raise ValueError(f"overlap must be one of {OVERLAP_MODES}")
@@ -67,7 +68,7 @@ def paper_profiles(defaulted: DataFrame, stop_words: Iterable[str] | None,
             cols.append(_token_array(f, words, False).alias(f"{f}_tok"))
         elif overlap is not None:
             tokens = _token_array(f, words, overlap == "normalized")
-            cols.append(S.item_count_map(tokens).alias(f"{f}_tok"))
+            cols.append(S.occurrence_tags(S.item_count_map(tokens)).alias(f"{f}_tok"))
         if similarity == "bag":
             cols += [S.char_count_map(f).alias(f"{f}_chr"), F.length(f).alias(f"{f}_len")]
         elif similarity == "set":
@@ -107,8 +108,7 @@ def text_pair_features(rows: DataFrame, profiles: DataFrame, overlap: str | None
         if overlap == "set":
             out[f"{FEATURE_PREFIX[f]}_intersection"] = S.set_overlap(a, b)
         elif overlap is not None:
-            out[f"{FEATURE_PREFIX[f]}_intersection"] = \
-                F.coalesce(S.map_overlap(a, b), F.lit(0)).cast("int")
+            out[f"{FEATURE_PREFIX[f]}_intersection"] = S.multiset_overlap(a, b)
     if time:
         out["time_dist"] = F.abs(F.col("pub_year_from") - F.col("pub_year_to")).cast("int")
     for f in TEXT_FIELDS:
