@@ -29,7 +29,7 @@ def _year(text):
 
 
 def _python_record(line):
-    """The record parsed by Python's csv module (the reference for well-formed quoting)."""
+    """The record as parsed by Python's csv module, the expected result for each line."""
     fields = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True,
                              strict=True))
     if len(fields) != 6 or _id(fields[0]) is None:
