@@ -62,3 +62,24 @@ def test_hub_path_on_labelled_pairs(spark, data_root):
         .where("label = 1").select("src", "dst")
     edges = [(r.src, r.dst) for r in rows.collect()]
     _check(rank_links(rows, "count", 10, heavy_degree=50).collect(), _brute(edges, "count"))
+
+
+@pytest.mark.parametrize("heavy_degree", [3, 1000])
+def test_two_hop_candidates_cover_every_pair(spark, heavy_degree):
+    from pairgraph.operators.linkrank import expand_hub_rows, two_hop_candidates
+    rnd = random.Random(5)
+    edges = ([(rnd.randrange(40), rnd.randrange(40)) for _ in range(90)]
+             + [(0, i) for i in range(1, 30)])
+    df = spark.createDataFrame(edges, "src bigint, dst bigint")
+    adj = {}
+    for s, d in edges:
+        if s != d:
+            adj.setdefault(s, set()).add(d)
+            adj.setdefault(d, set()).add(s)
+    want = {(min(a, b), max(a, b)) for x in adj for a in adj[x] for b in adj[x]
+            if a != b and b not in adj[a]}
+    cands = two_hop_candidates(df, heavy_degree)
+    got = {(r.src, r.dst) for r in expand_hub_rows(cands, df).collect()}
+    assert got == want
+    if heavy_degree == 3:
+        assert cands.where("via IS NOT NULL").count() > 0
