@@ -29,3 +29,28 @@ def approx_distinct_neighbours(edges: DataFrame, exact_below: int = 1000,
              .groupBy("node_id").agg(F.count(F.lit(1)).alias("exact")))
     return summary.join(exact, "node_id", "left").select(
         "node_id", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_neighbours"))
+
+
+def approx_triangle_total(edges: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:
+    """One row (triangles, exact_edges): an estimate of the number of distinct triangles.
+
+    Edges of the undirected simple graph are sampled by a seeded hash with probability
+    ``fraction``; for each sampled edge the exact number of triangles through it is found by
+    intersecting its endpoints' neighbour sets (lower-degree endpoint expanded), and the sum
+    divided by 3 * ``fraction`` is an unbiased estimate of the total.  Work is about
+    ``fraction`` of the exact count's; the result is reproducible for a given seed.
+    """
+    from pairgraph.operators import graph as G
+    simple = G.simple_edges(edges)
+    n_edges = simple.agg(F.count(F.lit(1)).alias("exact_edges"))
+    keep = (F.abs(F.xxhash64(F.lit(seed), "a", "b")) % 1_000_000) < int(fraction * 1_000_000)
+    sample = simple.where(keep).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    counts = (simple.select(F.col("a").alias("node_id"), F.col("b").alias("nbr"))
+              .unionByName(simple.select(F.col("b").alias("node_id"), F.col("a").alias("nbr")))
+              .withColumn("mult", F.lit(1).cast("bigint")))
+    per_edge = G.neighbour_overlap(sample, counts, "set", "t")
+    estimate = per_edge.agg(F.coalesce(F.sum("t"), F.lit(0)).alias("s")).select(
+        F.round(F.col("s") / F.lit(3.0 * fraction)).cast("bigint").alias("triangles"),
+        F.lit(0).alias("_k"))
+    return estimate.join(n_edges.withColumn("_k", F.lit(0)), "_k") \
+        .select("triangles", F.col("exact_edges").cast("bigint"))

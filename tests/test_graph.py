@@ -145,3 +145,17 @@ def test_neighbour_lists_keep_loops_twice(spark):
     lists = {r.node_id: (r.neighbours, r.degree) for r in G.neighbour_lists(df).collect()}
     assert lists[1] == ([1, 1, 2, 2, 2], 5)
     assert lists[2] == ([1, 1, 1], 3)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_approx_triangle_total_within_ten_percent(spark, data_root, folder):
+    from pairgraph.plans.graph import approx_triangle_total
+    data_dir = f"{data_root}/{folder}"
+    got = approx_triangle_total(spark, data_dir).first()
+    rows = spark.read.parquet(f"{data_dir}/citation_events.parquet").select("citing", "cited")
+    simple = {(min(r.citing, r.cited), max(r.citing, r.cited)) for r in rows.collect()
+              if r.citing != r.cited}
+    exact = G.triangle_total(spark.createDataFrame(list(simple), "src bigint, dst bigint")) \
+        .first().triangles
+    assert got.exact_edges == len(simple)
+    assert abs(got.triangles - exact) <= 0.1 * exact
