@@ -25,7 +25,7 @@ def paper_text_defaults(papers: DataFrame, fallback: str = "title",
     NULL authors, journal and abstract become ''; then an abstract, journal or author list
     that is exactly '' becomes the title (which may itself be NULL).  White space alone is
     not empty.  With ``journal_mode='abstract'`` a non-empty journal is replaced by the
-    (already defaulted) abstract, reproducing the original feature job's behaviour.
+    (already defaulted) abstract, so feature tables made that way can be rebuilt exactly.
     """
     if journal_mode not in ("journal", "abstract"):
         raise ValueError("journal_mode must be 'journal' or 'abstract'")

@@ -40,7 +40,7 @@ def paper_text_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paper_text_defaults_journal_bug(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text defaults as originally computed: a non-empty journal becomes the abstract."""
+    """Text defaults in journal-to-abstract mode: a non-empty journal becomes the abstract."""
     papers, = tables(spark, data_dir, "papers")
     return _defaults(papers, journal_mode="abstract")
 
@@ -220,7 +220,8 @@ def link_features(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def link_features_journal_bug(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with the original journal-to-abstract substitution."""
+    """The feature table built in journal-to-abstract mode (a non-empty journal is replaced
+    by the abstract), for comparison with feature tables made that way."""
     return build_link_features(spark, data_dir, journal_mode="abstract")
 
 
