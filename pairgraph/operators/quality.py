@@ -59,26 +59,33 @@ def pair_quality(pairs: DataFrame, papers: DataFrame, dataset: str,
     flagged = (pairs
                .join(ids.withColumnRenamed("_id", "src").withColumn("_s", F.lit(1)), "src", "left")
                .join(ids.withColumnRenamed("_id", "dst").withColumn("_d", F.lit(1)), "dst", "left"))
-    one = F.lit(0).alias("_k")
-    totals = flagged.groupBy(one).agg(
+    totals = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
         F.count(F.when(F.col("_s").isNull() | F.col("_d").isNull(), 1))
         .alias("unknown_endpoint_rows"))
-    distinct_rows = pairs.select(*whole).distinct().groupBy(one) \
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = pairs.select(*whole).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
     per_pair = pairs.groupBy("src", "dst").agg(
         *([((F.max(label) != F.min(label)).cast("int") + 1).alias("n_labels")] if label
           else [F.lit(1).alias("n_labels")]))
     rev = per_pair.select(F.col("dst").alias("src"), F.col("src").alias("dst"),
                           F.lit(1).alias("_rev"))
-    pair_stats = per_pair.join(rev, ["src", "dst"], "left").groupBy(one).agg(
+    pair_stats = per_pair.join(rev, ["src", "dst"], "left").agg(
         F.count(F.lit(1)).alias("distinct_pairs"),
         F.count(F.when((F.col("src") != F.col("dst")) & F.col("_rev").isNotNull(), 1))
         .alias("reciprocal_pairs"),
         F.count(F.when(F.col("n_labels") > 1, 1)).alias("conflicting_pairs"))
-    # Three one-row aggregates, put side by side on their constant key.
-    return totals.join(distinct_rows, "_k").join(pair_stats, "_k").select(
+    # Three one-row aggregates, stacked with NULLs in each other's columns and folded into
+    # one row (no join, so no cross product even of single rows).
+    cols = ["rows", "self_loops", "unknown_endpoint_rows", "distinct_rows", "distinct_pairs",
+            "reciprocal_pairs", "conflicting_pairs"]
+
+    def widen(df):
+        return df.select(*[F.col(c).cast("bigint") if c in df.columns
+                           else F.lit(None).cast("bigint").alias(c) for c in cols])
+    folded = widen(totals).unionByName(widen(distinct_rows)).unionByName(widen(pair_stats)) \
+        .agg(*[F.max(c).alias(c) for c in cols])
+    return folded.select(
         F.lit(dataset).alias("dataset"), "rows", "distinct_pairs",
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "self_loops", "unknown_endpoint_rows", "reciprocal_pairs",

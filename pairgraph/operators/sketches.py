@@ -42,15 +42,16 @@ def approx_triangle_total(edges: DataFrame, fraction: float = 0.25, seed: int =
     """
     from pairgraph.operators import graph as G
     simple = G.simple_edges(edges)
-    n_edges = simple.agg(F.count(F.lit(1)).alias("exact_edges"))
     keep = (F.abs(F.xxhash64(F.lit(seed), "a", "b")) % 1_000_000) < int(fraction * 1_000_000)
     sample = simple.where(keep).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     counts = (simple.select(F.col("a").alias("node_id"), F.col("b").alias("nbr"))
               .unionByName(simple.select(F.col("b").alias("node_id"), F.col("a").alias("nbr")))
               .withColumn("mult", F.lit(1).cast("bigint")))
-    per_edge = G.neighbour_overlap(sample, counts, "set", "t")
-    estimate = per_edge.agg(F.coalesce(F.sum("t"), F.lit(0)).alias("s")).select(
+    per_edge = G.neighbour_overlap(sample, counts, "set", "t") \
+        .select(F.col("src").alias("a"), F.col("dst").alias("b"), "t")
+    # One aggregation over all edges: the exact edge count and the sampled triangle sum.
+    totals = simple.join(per_edge, ["a", "b"], "left").agg(
+        F.count(F.lit(1)).alias("exact_edges"), F.coalesce(F.sum("t"), F.lit(0)).alias("s"))
+    return totals.select(
         F.round(F.col("s") / F.lit(3.0 * fraction)).cast("bigint").alias("triangles"),
-        F.lit(0).alias("_k"))
-    return estimate.join(n_edges.withColumn("_k", F.lit(0)), "_k") \
-        .select("triangles", F.col("exact_edges").cast("bigint"))
+        F.col("exact_edges").cast("bigint"))

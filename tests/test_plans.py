@@ -24,3 +24,20 @@ def test_profiles_have_no_python_or_cross_product(spark, data_root):
                quality.pair_quality_report(spark, f"{data_root}/sf0.001")):
         plan = _plan(df)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_graph_jobs_have_no_python_or_cross_product(spark, data_root):
+    from pairgraph.plans import graph
+    data_dir = f"{data_root}/sf0.001"
+    for df in (graph.common_neighbour_ranking(spark, data_dir),
+               graph.two_hop_candidates(spark, data_dir),
+               graph.approx_triangle_total(spark, data_dir),
+               features.triangle_count(spark, data_dir)):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_quality_report_has_no_nested_loop_join(spark, data_root):
+    plan = _plan(quality.pair_quality_report(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
