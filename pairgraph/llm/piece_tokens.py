@@ -201,7 +201,7 @@ class Encoder:
         start = np.cumsum(self.size) - self.size
         at = np.arange(ends[-1]) + np.repeat(start[word] - ends[:-1], size)
         offsets = pa.array(ends[words].astype(np.int32),
-                           mask=np.append([t is None for t in texts], False))
+                           mask=np.array([*(t is None for t in texts), False]))
         return pa.ListArray.from_arrays(offsets, pa.array(self.ids[at]))
 
     def encode(self, texts: list[str | None]) -> pa.ChunkedArray:
