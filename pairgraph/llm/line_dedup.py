@@ -1,9 +1,10 @@
 """Removal of passages that repeat earlier ones, by winnowing over line hashes.
 
 A text is read as lines, which also end after a sentence, so that a passage is found in whatever
-paragraph it stands.  In every window of ``WINDOW`` lines the longest one, then the one with the
-least hash, is a fingerprint; a line with enough words always is.  Two texts that share a run of
-at least ``MIN_WORDS`` words in whole lines thus share a fingerprint.  Each fingerprint is joined
+paragraph it stands.  Each line is hashed, a short one together with the next two.  In every window of
+``WINDOW`` lines the longest one, then the one with the least hash, is a fingerprint; a long line
+always is.  Two texts that share a run of at least ``MIN_WORDS`` words in whole lines thus share a
+fingerprint: such a run has a long line or fills a window.  Each fingerprint is joined
 to the first place where it occurs, and the match is extended line by line both ways.  Runs of
 ``MIN_WORDS`` words or more are deleted; their first occurrence stays.
 
@@ -23,13 +24,17 @@ from pairgraph.llm.columns import free_name, let
 from pairgraph.plans.common import write_table
 from pairgraph.session import fresh_dir
 
-#: Lines of which one at least is a fingerprint.
-WINDOW = 4
+#: Lines of which one at least is a fingerprint, and lines that a short one is hashed with.
+WINDOW = 3
+GRAM = 3
 #: Words from which on a repeated run is deleted.
 MIN_WORDS = 40
 
+#: Words from which on a line is long: a run of fewer lines than fill a window has such a line.
+LONG_LINE = -(-MIN_WORDS // (WINDOW + GRAM - 2))
+
 #: After a line break, or after a space that follows the end of a sentence.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_END = r"(?<=\n)|(?<=\p{L}[.!?] )"
 BLANK = " \t\n\r\x0b\f"
 
 
@@ -39,66 +44,75 @@ def lines_of(text: Column) -> Column:
 
 
 def line_values(text: Column) -> Column:
-    """(h, w) for each line: a hash of what it says and about how many words it has."""
-    def value(line: Column) -> Column:
-        said = F.btrim(line, F.lit(BLANK))
-        return let(said, lambda s: F.struct(
-            F.xxhash64(s).alias("h"),
-            (F.length(s) - F.length(F.replace(s, F.lit(" "))) + F.when(s != "", 1).otherwise(0))
-            .alias("w")))
-    return F.transform(lines_of(text), value)
+    """Two arrays for the lines of a text: a hash of what each says, and about how many words."""
+    def values(said: Column) -> Column:
+        words = F.transform(said, lambda s: (F.length(s) - F.length(F.replace(s, F.lit(" ")))
+                                             + F.when(s != "", 1).otherwise(0)))
+        return F.struct(F.transform(said, lambda s: F.xxhash64(s)).alias("h"), words.alias("w"))
+    return let(F.transform(lines_of(text), lambda line: F.btrim(line, F.lit(BLANK))), values)
 
 
-def fingerprints(lines: Column) -> Column:
-    """The positions, from 0, of the lines that stand for their window or for themselves."""
-    order = F.transform(lines, lambda x: F.struct((-x["w"]).alias("w"), x["h"].alias("h")))
-    long_line = -(-MIN_WORDS // (WINDOW - 1))
+def fingerprints(h: Column, w: Column) -> Column:
+    """(at, g) of the lines that stand for their window or for themselves, counted from 0."""
+    def gram(words: Column, i: Column) -> Column:
+        together = F.xxhash64(*[F.get(h, i + k) for k in range(GRAM)])
+        return F.struct((-words).alias("w"),
+                        F.when(words >= LONG_LINE, F.get(h, i)).otherwise(together).alias("g"))
 
     def minima(values: Column) -> Column:
         windows = F.sequence(F.lit(1), F.greatest(F.size(values) - WINDOW + 1, F.lit(1)))
-        return F.transform(windows, lambda i: let(
+        least = F.transform(windows, lambda i: let(
             F.slice(values, i, WINDOW),
             lambda v: (i + F.array_position(v, F.array_min(v)) - 2).cast("int")))
+        own = F.filter(F.transform(values, lambda x, i: F.when(x["w"] <= -LONG_LINE, i)),
+                       lambda i: i.isNotNull())
+        return F.transform(F.array_distinct(F.concat(least, own)), lambda i: F.struct(
+            i.alias("at"), F.get(values, i)["g"].alias("g")))
 
-    own = F.filter(F.transform(lines, lambda x, i: F.when(x["w"] >= long_line, i)),
-                   lambda i: i.isNotNull())
-    return F.array_distinct(F.concat(let(order, minima), own))
+    return let(F.transform(w, gram), minima)
 
 
 def matching(a: Column, b: Column) -> Column:
     """How many lines two lists have in common from their start on."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x["h"].eqNullSafe(y["h"])), False)
+    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
     return F.when(differs > 0, differs - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
 
 
+def extended(match: Column, h: Column, w: Column, earlier: Column) -> Column:
+    """The run (start, end, words) around one matching line."""
+    at, there = match["at"], match["at"] - match["shift"]
+    end = at + matching(F.slice(h, at + 1, F.size(h)), F.slice(earlier, there + 1, F.size(earlier)))
+    start = at - matching(F.reverse(F.slice(h, 1, at)), F.reverse(F.slice(earlier, 1, there)))
+    return let(F.struct(start.alias("start"), end.alias("end")), lambda run: F.struct(
+        run["start"], run["end"],
+        F.aggregate(F.slice(w, run["start"] + 1, run["end"] - run["start"]), F.lit(0),
+                    lambda n, x: n + x).alias("words")))
+
+
 def repeated_runs(lines: DataFrame) -> DataFrame:
-    """(doc, start, end) of each run of lines that occurs earlier, from (doc, lines)."""
-    places = lines.select("doc", F.explode(fingerprints(F.col("lines"))).alias("at"), "lines").select(
-        "doc", "at", F.get("lines", F.col("at"))["h"].alias("h"))
-    firsts = (places.groupBy("h").agg(F.min(F.struct("doc", "at")).alias("first"),
+    """(doc, start, end) of each run of lines that occurs earlier, from (doc, h, w)."""
+    places = lines.select("doc", F.inline(fingerprints(F.col("h"), F.col("w"))))
+    firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "at")).alias("first"),
                                       F.count("*").alias("n")).where("n > 1").drop("n"))
     # Fingerprints of one run lie equally far from their first occurrence.
-    matches = (places.join(firsts, "h").where(F.struct("doc", "at") > F.col("first"))
-               .groupBy("doc", F.col("first.doc").alias("source"),
-                        (F.col("at") - F.col("first.at")).alias("shift"))
-               .agg(F.min("at").alias("at")))
-    both = (matches.join(lines, "doc").join(lines.toDF("source", "earlier"), "source"))
-    at, there = F.col("at"), F.col("at") - F.col("shift")
-    end = at + matching(F.slice("lines", at + 1, F.size("lines")),
-                        F.slice("earlier", there + 1, F.size("earlier")))
-    start = at - matching(F.reverse(F.slice("lines", 1, at)), F.reverse(F.slice("earlier", 1, there)))
-    words = F.aggregate(F.slice("lines", F.col("start") + 1, F.col("end") - F.col("start")),
-                        F.lit(0), lambda n, x: n + x["w"])
-    return (both.select("doc", "lines", start.alias("start"), end.alias("end"))
-            .where(words >= MIN_WORDS).select("doc", "start", "end"))
+    shifts = (places.join(firsts, "g").where(F.struct("doc", "at") > F.col("first"))
+              .groupBy("doc", F.col("first.doc").alias("source"),
+                       (F.col("at") - F.col("first.at")).alias("shift")).agg(F.min("at").alias("at")))
+    # The lines of two texts are brought together once for all their matches.
+    pairs = shifts.groupBy("doc", "source").agg(
+        F.collect_list(F.struct("at", "shift")).alias("matches"))
+    both = (pairs.join(lines.select(F.col("doc").alias("source"), F.col("h").alias("earlier")), "source")
+            .join(lines, "doc"))
+    runs = F.transform("matches", lambda m: extended(m, F.col("h"), F.col("w"), F.col("earlier")))
+    return both.select("doc", F.inline(runs)).where(F.col("words") >= MIN_WORDS).drop("words")
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without repeated passages, with all columns; only ``text`` changes."""
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text"))
     lines = write_table(docs.where(F.col(text).isNotNull()).select(
-        doc.alias("doc"), line_values(F.col(text)).alias("lines")), fresh_dir(docs.sparkSession, "lines"))
-    lines = lines.groupBy("doc").agg(F.first("lines").alias("lines"))
+        doc.alias("doc"), line_values(F.col(text)).alias("v")).select("doc", "v.*").distinct(),
+        fresh_dir(docs.sparkSession, "lines"))
     row, gone = free_name(docs, "doc"), free_name(docs, "gone")
     runs = (repeated_runs(lines)
             .select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct()
