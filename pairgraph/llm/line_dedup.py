@@ -94,6 +94,8 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     places = lines.select("doc", F.inline(fingerprints(F.col("h"), F.col("w"))))
     firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "at")).alias("first"),
                                       F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Stored, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
+    firsts = write_table(firsts, fresh_dir(lines.sparkSession, "first-places"))
     # Fingerprints of one run lie equally far from their first occurrence.
     shifts = (places.join(firsts, "g").where(F.struct("doc", "at") > F.col("first"))
               .groupBy("doc", F.col("first.doc").alias("source"),
