@@ -29,9 +29,9 @@ SPACE = "▁"
 #: A word with the spaces before it; no piece reaches over the end of one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Characters of texts that are encoded at a time (one text may be longer).
-CHUNK_CHARS = 3_000_000
+CHUNK_CHARS = 1_500_000
 #: Words whose pieces are remembered before the memory of them starts afresh.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 #: Longer words are joined one by one instead of all words at once.
 LONG_WORD = 48
 
