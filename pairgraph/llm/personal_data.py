@@ -130,23 +130,32 @@ def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, term) pairs whose term discloses the entity.
 
-    ``near``: (entity, line, term) of every surrounding; ``texts``: the corpus, one text column.
+    ``near``: (row, entity, line, term) of every surrounding; ``texts``: the corpus, one text
+    column.
     """
-    lines = near.distinct()
+    lines = near.select("entity", "line", "term").distinct()
     pairs = (lines.groupBy("entity", "term").agg(F.count("*").alias("together"))
              .where(F.col("together") >= MIN_LINES))
     entities = lines.select("entity", "line").distinct().groupBy("entity").agg(
         F.count("*").alias("entity_lines"))
     corpus = texts.toDF("text").select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
     total = corpus.agg(F.count("*").alias("lines"))
+    n = F.lit(total.first()["lines"]).cast("double")
+
+    def disclosed(term_lines: Column) -> Column:
+        shared = F.log(F.col("together") * n / (F.col("entity_lines") * term_lines))
+        return shared >= DISCLOSURE * F.log(n / F.col("entity_lines"))
+
+    # A term stands in at least as many lines as there are rows with it near an entity.  What is
+    # too frequent even so is left out before the corpus is counted.
+    rows = near.select("row", "term").distinct().groupBy("term").agg(F.count("*").alias("rows"))
+    pairs = write_table(pairs.join(entities, "entity").join(rows, "term")
+                        .where(disclosed(F.col("rows"))), fresh_dir(near.sparkSession, "terms"))
     words = corpus.select(F.explode(F.array_distinct(F.split("line", r"[^\p{L}\p{N}]+")))
                           .alias("term"))
     terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(
         F.count("*").alias("term_lines"))
-    n = F.lit(total.first()["lines"]).cast("double")
-    shared = F.log(F.col("together") * n / (F.col("entity_lines") * F.col("term_lines")))
-    return (pairs.join(entities, "entity").join(terms, "term")
-            .where(shared >= DISCLOSURE * F.log(n / F.col("entity_lines")))
+    return (pairs.join(terms, "term").where(disclosed(F.col("term_lines")))
             .select("entity", "term"))
 
 
@@ -161,7 +170,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
                                     detected(F.col(text)).alias("found")).select("key", "row", "found.*"),
                         fresh_dir(docs.sparkSession, "personal-data"))
     near = found.select("row", F.inline("near")).select("row", "entity", "line", F.inline("terms"))
-    telling = disclosing_terms(near.select("entity", "line", "term"), docs.select(text))
+    telling = disclosing_terms(near.select("row", "entity", "line", "term"), docs.select(text))
     more = near.join(telling, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(
         F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("more"))
     spans = F.concat("spans", F.coalesce("more", F.array().cast(SPANS)))
