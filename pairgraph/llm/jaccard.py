@@ -216,24 +216,29 @@ def telling(size: int, tokens: np.ndarray) -> np.ndarray:
 
 
 def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, group, low, high): the least and greatest rank of the members that tell by it."""
+    """(token, group, low, least, most) of the members that tell by a shingle.
+
+    ``low`` is their least rank, ``least`` and ``most`` bound their sizes.
+    """
     for batch in batches:
         for row in batch.to_pylist():
             group, ranks, tokens = read_group(row)
             told = [telling(s, t) for s, t in zip(group.sizes.tolist(), tokens)]
             token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
-            rank = np.repeat(ranks, [len(t) for t in told])
-            order = np.lexsort((rank, token))
-            token, rank = token[order], rank[order]
-            new = np.append(True, token[1:] != token[:-1])[:len(token)]
-            last = np.append(new[1:], True)[:len(token)]
+            n = [len(t) for t in told]
+            rank, size = np.repeat(ranks, n), np.repeat(group.sizes, n)
+            order = np.argsort(token, kind="stable")
+            token, rank, size = token[order], rank[order], size[order]
+            at = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
+            bounds = [f.reduceat(x, at) if len(at) else x for f, x in
+                      ((np.minimum, rank), (np.minimum, size), (np.maximum, size))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token[new]), pa.array(np.full(new.sum(), row["group"])),
-                 pa.array(rank[new]), pa.array(rank[last])], ["token", "group", "low", "high"])
+                [pa.array(c) for c in (token[at], np.full(len(at), row["group"]), *bounds)],
+                ["token", "group", "low", "least", "most"])
 
 
 def query_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, set, home, rank) for each set and each shingle it tells by."""
+    """(token, set, home, rank, size) for each set and each shingle it tells by."""
     for batch in batches:
         for row in batch.to_pylist():
             group, ranks, tokens = read_group(row)
@@ -242,21 +247,26 @@ def query_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(token), pa.array(np.repeat(group.sets, n)),
-                 pa.array(np.full(len(token), row["group"])), pa.array(np.repeat(ranks, n))],
-                ["token", "set", "home", "rank"])
+                 pa.array(np.full(len(token), row["group"])), pa.array(np.repeat(ranks, n)),
+                 pa.array(np.repeat(group.sizes, n))], ["token", "set", "home", "rank", "size"])
 
 
 def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of visiting sets to members; each group comes first and its visitors after it."""
-    group = None
+    """Links of visiting sets to members; each group comes first and its visitors after it.
+
+    Members that the group's own links connect get one link from a visitor.
+    """
+    group, part = None, np.zeros(0, np.int64)
     for batch in batches:
         links = []
         for row in batch.to_pylist():
             if row["visitor"] is None:
                 group = read_group(row)[0]
+                joined = {x["a"]: x["b"] for x in row["links"]}
+                part = np.array([joined.get(m, m) for m in group.sets.tolist()])
             else:
                 found = group.linked(row["size"], np.frombuffer(row["tokens"], np.uint64))
-                links += [(row["visitor"], m) for m in group.sets[found].tolist()]
+                links += [(row["visitor"], m) for m in np.unique(part[found]).tolist()]
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64())
                                           for i in (0, 1)], ["a", "b"])
 
@@ -284,22 +294,28 @@ def links_between(sets: DataFrame) -> DataFrame:
     ranked = (sets.join(found.join(counted, "component"), sets["set"] == found["id"], "left")
               .select("set", "size", "tokens", F.coalesce("component", "set").alias("part"),
                       F.coalesce("n", F.lit(1)).alias("n")))
-    rank = F.shiftleft(-F.least(F.floor(F.log2("n")), F.lit(63)).cast("long"), 56) + F.shiftright(
-        F.xxhash64("part"), 8)
-    near = (ranked.select("set", "size", "tokens", rank.alias("rank"))
+    # Among equally large ones, those that share their least shingle are neighbours.
+    places = ranked.groupBy("part").agg(F.min(start).alias("start"))
+    rank = (F.shiftleft(-F.least(F.floor(F.log2("n")), F.lit(31)).cast("long"), 58)
+            + F.shiftleft(F.pmod(F.xxhash64("start"), F.lit(1 << 26)), 32)
+            + F.pmod(F.xxhash64("part"), F.lit(1 << 32)))
+    near = (ranked.join(places, "part").select("set", "size", "tokens", rank.alias("rank"))
             .repartitionByRange("rank", "set").sortWithinPartitions("rank", "set"))
     groups = write_table(near.mapInArrow(cut_groups, GROUP), fresh_dir(spark, "groups"))
 
-    matrix = groups.mapInArrow(matrix_rows, "token long, group long, low long, high long")
-    queries = groups.mapInArrow(query_rows, "token long, set long, home long, rank long")
-    visits = (queries.join(matrix, "token").where("group <> home AND low < rank")
+    matrix = groups.mapInArrow(matrix_rows, "token long, group long, low long, least long, most long")
+    queries = groups.mapInArrow(query_rows, "token long, set long, home long, rank long, size long")
+    fits = (100 * F.col("most") >= PERCENT * F.col("size")) & (
+        PERCENT * F.col("least") <= 100 * F.col("size"))
+    visits = (queries.join(matrix, "token").where("group <> home AND low < rank").where(fits)
               .select("set", "group").distinct())
     visitors = visits.join(sets, "set").select(
         "group", F.col("set").alias("visitor"), "size", "tokens")
-    blank = [F.lit(None).cast("binary").alias(c) for c in ("sets", "sizes", "ranks", "counts")]
+    blank = [F.lit(None).cast(groups.schema[c].dataType).alias(c)
+             for c in ("sets", "sizes", "ranks", "counts", "links")]
     meeting = groups.join(visits.select("group").distinct(), "group", "left_semi").select(
         "group", F.lit(None).cast("long").alias("visitor"), F.lit(None).cast("long").alias("size"),
-        "tokens", "sets", "sizes", "ranks", "counts").union(visitors.select("*", *blank))
+        "tokens", "sets", "sizes", "ranks", "counts", "links").union(visitors.select("*", *blank))
     second = (meeting.repartition("group").sortWithinPartitions("group", F.col("visitor").asc_nulls_first())
               .mapInArrow(open_groups, "a long, b long"))
     return first.union(groups.select(F.inline("links"))).union(second)
