@@ -37,8 +37,10 @@ SHINGLE_WORDS = 5
 #: Sets link if 100 times the intersection is at least this many times the union.
 PERCENT = 80
 #: Sets in a group, and shingles at which a group is closed earlier.
-GROUP_SETS = 512
+GROUP_SETS = 1024
 GROUP_SHINGLES = 1_000_000
+#: Groups that one task cuts; with many small tasks most groups would stay small.
+GROUPS_PER_TASK = 4
 
 PACKED = "part int, sets binary, sizes binary, tokens binary"
 PACKED_TYPE = pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("sizes", pa.binary()),
@@ -283,8 +285,10 @@ def links_between(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all sets which links of similarity 0.8 or more connect."""
     spark = sets.sparkSession
     start = F.substring("tokens", 1, 8)
+    tasks = -(-sets.count() // (GROUPS_PER_TASK * GROUP_SETS)) or 1
     near = (sets.select("*", F.lit(0).cast("long").alias("rank"))
-            .repartitionByRange(start, "set").sortWithinPartitions(start, "set"))
+            .repartitionByRange(tasks, start, "set").coalesce(tasks)
+            .sortWithinPartitions(start, "set"))
     groups = near.mapInArrow(cut_groups, GROUP).select(F.inline("links"))
     first = write_table(groups, fresh_dir(spark, "links"))
 
@@ -300,7 +304,8 @@ def links_between(sets: DataFrame) -> DataFrame:
             + F.shiftleft(F.pmod(F.xxhash64("start"), F.lit(1 << 26)), 32)
             + F.pmod(F.xxhash64("part"), F.lit(1 << 32)))
     near = (ranked.join(places, "part").select("set", "size", "tokens", rank.alias("rank"))
-            .repartitionByRange("rank", "set").sortWithinPartitions("rank", "set"))
+            .repartitionByRange(tasks, "rank", "set").coalesce(tasks)
+            .sortWithinPartitions("rank", "set"))
     groups = write_table(near.mapInArrow(cut_groups, GROUP), fresh_dir(spark, "groups"))
 
     matrix = groups.mapInArrow(matrix_rows, "token long, group long, low long, least long, most long")
