@@ -8,10 +8,10 @@ below a + 1 and by a Lentz continued fraction above it (standard numerical metho
 from __future__ import annotations
 
 import math
+from itertools import count
 
-_EPS = 1e-16
+_EPS = 1e-15
 _TINY = 1e-300
-_MAX_ITER = 100_000
 
 
 def _lower_series(a: float, x: float) -> float:
@@ -19,7 +19,7 @@ def _lower_series(a: float, x: float) -> float:
     term = 1.0 / a
     total = term
     ap = a
-    for _ in range(_MAX_ITER):
+    while True:
         ap += 1.0
         term *= x / ap
         total += term
@@ -34,7 +34,7 @@ def _upper_fraction(a: float, x: float) -> float:
     c = 1.0 / _TINY
     d = 1.0 / b
     h = d
-    for i in range(1, _MAX_ITER):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b

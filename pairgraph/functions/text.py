@@ -72,5 +72,5 @@ def word_ngrams(tokens: Column | str, n: int = 2) -> Column:
 def normalize_tokens(tokens: Column | str) -> Column:
     """Lower-case and trim every token, dropping tokens that become empty."""
     arr = F.col(tokens) if isinstance(tokens, str) else tokens
-    cleaned = F.transform(arr, lambda t: F.regexp_replace(F.lower(t), r"^\s+|\s+$", ""))
+    cleaned = F.transform(arr, lambda t: F.regexp_replace(F.lower(t), r"^\s+|\s+\z", ""))
     return F.filter(cleaned, lambda t: t != F.lit(""))

@@ -1,9 +1,4 @@
-"""Approximate graph statistics with bounded per-key state.
-
-Distinct neighbour counts use HyperLogLog++ (``approx_count_distinct``) for vertices with
-many incident rows, so a hub's neighbours are never gathered in one place; vertices with few
-incident rows are counted exactly, since their (vertex, neighbour) pairs are few.
-"""
+"""Neighbour counts and a sampled triangle total."""
 
 from __future__ import annotations
 
@@ -11,24 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_neighbours(edges: DataFrame, exact_below: int = 1000,
-                               rsd: float = 0.005) -> DataFrame:
+def distinct_neighbours(edges: DataFrame) -> DataFrame:
     """(node_id, distinct_neighbours) over the undirected links of ``edges`` (src, dst).
 
-    A vertex with fewer than ``exact_below`` incident rows gets its exact count (from the
-    distinct (vertex, neighbour) pairs of those vertices only); others get a HyperLogLog++
-    estimate with relative standard deviation ``rsd``.  A self-link counts the vertex itself.
+    Distinct (vertex, neighbour) rows are counted, which costs one small row for each link and
+    gathers no hub's neighbours.  A self-link counts the vertex itself.
     """
     both = edges.select(F.col("src").alias("node_id"), F.col("dst").alias("nbr")) \
         .unionByName(edges.select(F.col("dst").alias("node_id"), F.col("src").alias("nbr")))
-    summary = both.groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("nbr", rsd).alias("estimate"))
-    small = summary.where(F.col("rows") < exact_below).select("node_id")
-    exact = (both.join(small, "node_id", "left_semi").distinct()
-             .groupBy("node_id").agg(F.count(F.lit(1)).alias("exact")))
-    return summary.join(exact, "node_id", "left").select(
-        "node_id", F.coalesce("exact", "estimate").cast("bigint").alias("distinct_neighbours"))
+    return both.distinct().groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("distinct_neighbours"))
 
 
 def approx_triangle_total(edges: DataFrame, fraction: float = 0.25, seed: int = 42) -> DataFrame:

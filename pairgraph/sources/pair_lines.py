@@ -84,7 +84,7 @@ def parse_edge_lines(lines: DataFrame, suffix: str = TRAINING_SUFFIX) -> tuple[D
     """
     rows = lines.where(F.col("file").endswith(suffix)) \
         .where((F.col("line") != "") & ~F.col("line").startswith("#"))
-    fields = F.split(F.regexp_replace("line", r"\s+$", ""), r"\s+", -1)
+    fields = F.split(F.regexp_replace("line", r"\s+\z", ""), r"\s+", -1)
     parsed = rows.withColumn("_f", fields).select(
         "file", "line_no", "line", F.size("_f").alias("_n"),
         parse_long(F.get(F.col("_f"), 0)).alias("src"),

@@ -6,6 +6,8 @@ mismatched file and Parquet scans prune to the columns each job uses.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,10 +78,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Open table ``name`` as a streaming source with its explicit schema.
 
-    The path is given as a glob so that a table stored as one file, as well as a folder that
+    The path is given as a glob that matches only itself, so that a table stored as one file, as well as a folder that
     keeps receiving new files (also inside sub-folders, one per delivery), can be followed.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    return reader.parquet(re.sub(r".\Z", r"[\g<0>]", table_path(data_dir, name)))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pairgraph.steps import read_if_there
+
 
 def append_batch(df: DataFrame, path: str, batch_id: int,
                  partition_by: Sequence[str] = ()) -> None:
@@ -28,11 +30,8 @@ def append_batch(df: DataFrame, path: str, batch_id: int,
 
 def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All logged rows with replayed copies removed, or None before the first batch."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing appended yet
-        return None
-    return df.distinct()
+    df = read_if_there(spark, path)
+    return None if df is None else df.distinct()
 
 
 def read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from pairgraph.operators import graph as G
 from pairgraph.operators.pagerank import pagerank
-from pairgraph.operators.sketches import approx_distinct_neighbours
+from pairgraph.operators.sketches import distinct_neighbours
 from pairgraph.plans import graph as graph_jobs
 
 
@@ -126,7 +126,7 @@ def test_pagerank_job_on_labelled_pairs(spark, data_root):
 def test_approx_neighbour_counts_error(spark, data_root, folder):
     events = spark.read.parquet(f"{data_root}/{folder}/citation_events.parquet")
     edges = events.selectExpr("citing AS src", "cited AS dst")
-    got = {r.node_id: r.distinct_neighbours for r in approx_distinct_neighbours(edges).collect()}
+    got = {r.node_id: r.distinct_neighbours for r in distinct_neighbours(edges).collect()}
     exact = {}
     for r in events.select("citing", "cited").collect():
         exact.setdefault(r.citing, set()).add(r.cited)
