@@ -128,7 +128,9 @@ def canonical_turns(records: DataFrame, mappings: tuple[Mapping, ...] = MAPPINGS
     found = fingerprint(records, mappings)
     turns = F.lit(None).cast(TURNS)
     for mapping in reversed(mappings):
-        if not all(has_path(records.schema, p) for p in mapping.paths()[:1]):
+        needed = mapping.paths()[:1] if mapping.messages else set(mapping.paths()) - set(
+            mapping.optional)
+        if not all(has_path(records.schema, p) for p in needed):
             continue
         known = [F.xxhash64(F.lit(",".join(paths))) for paths in mapping.layouts()]
         turns = F.when(found.isin(known), convert(records, mapping).cast(TURNS)).otherwise(turns)
