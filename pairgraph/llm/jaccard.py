@@ -168,7 +168,8 @@ def spanning(links: list[tuple[int, np.ndarray]], n: int) -> list[tuple[int, int
     return [(x, root(x)) for x in range(n) if root(x) != x]
 
 
-GROUP = "group long, sets binary, sizes binary, ranks binary, counts binary, tokens binary, links array<struct<a: long, b: long>>"
+GROUP = ("group long, sets binary, sizes binary, ranks binary, counts binary, tokens binary, "
+         "links array<struct<a: long, b: long>>")
 GROUP_TYPE = pa.schema([("group", pa.int64()), *[(c, pa.binary()) for c in (
     "sets", "sizes", "ranks", "counts", "tokens")],
     ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))])
