@@ -39,6 +39,8 @@ PERCENT = 80
 #: Sets in a group, and shingles at which a group is closed earlier.
 GROUP_SETS = 1024
 GROUP_SHINGLES = 1_000_000
+#: Shingles that are counted together, about; a task's memory holds several copies of them.
+PART_SHINGLES = 500_000
 #: Groups that one task cuts; with many small tasks most groups would stay small.
 GROUPS_PER_TASK = 4
 
@@ -274,9 +276,13 @@ def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           for i in (0, 1)], ["a", "b"])
 
 
-def linkable_sets(docs: DataFrame, text: str) -> DataFrame:
-    """(set, size, tokens) of the distinct sets that may link to another one."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def linkable_sets(docs: DataFrame, text: str, n_shingles: int) -> DataFrame:
+    """(set, size, tokens) of the distinct sets that may link to another one.
+
+    ``n_shingles`` of all texts together set the number of parts, so that no part outgrows a task.
+    """
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                -(-n_shingles // PART_SHINGLES))
     dealt = docs.select(text).mapInArrow(deal_shingles(parts), PACKED)
     shared = dealt.groupBy("part").applyInArrow(find_shared(parts), PACKED)
     return shared.groupBy("part").applyInArrow(gather_sets, SET)
@@ -342,7 +348,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     rows = write_table(docs.select(F.col(key).alias("key"), measured(F.col(text)).alias("m"))
                        .select("key", "m.*"), fresh_dir(spark, "sets"))
-    sets = write_table(linkable_sets(docs, text), fresh_dir(spark, "linkable"))
+    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    sets = write_table(linkable_sets(docs, text, total), fresh_dir(spark, "linkable"))
     found = components(links_between(sets))
     leaders = rows.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("least"))
     named = leaders.join(found, leaders["set"] == found["id"], "left").select(
