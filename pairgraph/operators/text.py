@@ -1,13 +1,12 @@
-"""Per-paper text preparation: tokens, stop-word filtering, n-grams and count profiles.
+"""Per-paper text preparation: tokens, stop-word filtering and n-grams.
 
 Text is prepared once per paper, before any pair is joined, so a paper that takes part in
-many pairs is tokenized once rather than once per pair.  The profiles built here are compact
-count maps (token -> count, character -> count) that the pair features combine row by row.
+many pairs is tokenized once rather than once per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,33 +45,6 @@ def word_bigrams(filtered: DataFrame, n: int = 2) -> DataFrame:
         "id", *[TX.word_ngrams(f"{f}_words", n).alias(f"{f}_bigrams") for f in TEXT_FIELDS])
 
 
-def prepare_text(defaulted: DataFrame, stop_words: Iterable[str], n: int = 2) -> DataFrame:
-    """Tokens, stop-word-filtered words and word n-grams of every field, in one projection."""
-    filtered = filtered_tokens(word_tokens(defaulted), stop_words)
-    grams = [TX.word_ngrams(f"{f}_words", n).alias(f"{f}_bigrams") for f in TEXT_FIELDS]
-    return filtered.select("*", *grams)
-
-
-def count_maps(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Turn array columns into map<item, count> columns, one row per key.
-
-    Items are exploded, counted per (key, column, item) with map-side partial aggregation and
-    gathered back per key.  The array columns of ``df`` are replaced by the maps and the
-    other columns are kept; a key whose arrays are all NULL or empty keeps its row, with NULL
-    maps.  Requires ``key`` to be unique.
-    """
-    entries = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("f"), F.col(c).alias("items")) for i, c in enumerate(cols)]))
-    long = (df.select(key, entries.alias("e"))
-              .select(key, F.col("e.f").alias("f"), F.explode("e.items").alias("item")))
-    counted = long.groupBy(key, "f", "item").agg(F.count(F.lit(1)).alias("n"))
-    wide = counted.groupBy(key).agg(*[
-        F.map_from_entries(F.collect_list(
-            F.when(F.col("f") == i, F.struct(F.col("item"), F.col("n"))))).alias(c)
-        for i, c in enumerate(cols)])
-    return df.drop(*cols).join(wide, key, "left")
-
-
 def char_bigrams(text: str) -> "F.Column":
     """Array of the k-1 bigrams of adjacent code points of a k-code-point string; [] if k < 2.
 
@@ -86,41 +58,3 @@ def char_bigrams(text: str) -> "F.Column":
                           lambda a, b: F.concat(a, b))
     grams = S.let(S.code_points(text), pairs)
     return F.when(F.length(text) >= 2, grams).otherwise(F.array().cast("array<string>"))
-
-
-def token_profiles(defaulted: DataFrame, stop_words: Iterable[str],
-                   normalize: bool = False) -> DataFrame:
-    """Per paper, a token -> count map of the filtered words of each text field.
-
-    Output columns ``<field>_tokens`` (map<string, bigint>, NULL when the field has no words).
-    With ``normalize`` tokens are lower-cased and trimmed first and empty ones dropped.
-    """
-    filtered = filtered_tokens(word_tokens(defaulted), stop_words)
-    if normalize:
-        filtered = filtered.select(
-            "id", *[TX.normalize_tokens(f"{f}_words").alias(f"{f}_words") for f in TEXT_FIELDS])
-    maps = count_maps(filtered, "id", [f"{f}_words" for f in TEXT_FIELDS])
-    return maps.select("id", *[F.col(f"{f}_words").alias(f"{f}_tokens") for f in TEXT_FIELDS])
-
-
-def char_profiles(defaulted: DataFrame, mode: str = "bag") -> DataFrame:
-    """Per paper, what the character similarity of each text field needs.
-
-    ``bag``: ``<field>_chars`` code point -> count map and ``<field>_len`` in code points.
-    ``set``: ``<field>_chars`` array of distinct code points.
-    ``bigram``: ``<field>_chars`` bigram -> count map and ``<field>_len`` bigram count
-    (this one shuffles the node table once to count bigrams).
-    Narrow projections only for ``bag`` and ``set``.
-    """
-    if mode == "bag":
-        return defaulted.select("id", *[c for f in TEXT_FIELDS for c in (
-            S.char_count_map(f).alias(f"{f}_chars"), F.length(f).alias(f"{f}_len"))])
-    if mode == "set":
-        return defaulted.select("id", *[
-            F.array_distinct(S.code_points(f)).alias(f"{f}_chars") for f in TEXT_FIELDS])
-    if mode == "bigram":
-        grams = defaulted.select("id", *[c for f in TEXT_FIELDS for c in (
-            F.when(F.col(f).isNull(), F.lit(None)).otherwise(char_bigrams(f)).alias(f"{f}_chars"),
-            F.greatest(F.length(f) - 1, F.lit(0)).alias(f"{f}_len"))])
-        return count_maps(grams, "id", [f"{f}_chars" for f in TEXT_FIELDS])
-    raise ValueError("mode must be 'bag', 'set' or 'bigram'")

@@ -79,12 +79,6 @@ def time_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _time_distance(pairs, papers.select("id", "pub_year"))
 
 
-def dangling_labeled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled pair rows that the feature job drops for an unknown endpoint."""
-    papers, pairs = tables(spark, data_dir, "papers", "labeled_pairs")
-    return dangling_pairs(pairs, papers)
-
-
 def _text_features(spark, data_dir, overlap, similarity, with_stop_words=True):
     papers, pairs = tables(spark, data_dir, "papers", "labeled_pairs")
     words = stop_words(spark, data_dir) if with_stop_words else []

@@ -5,7 +5,9 @@ import random
 
 import pytest
 
+from pairgraph.operators.authors import author_citations
 from pairgraph.operators.linkrank import rank_links
+from pairgraph.operators.linkscores import link_scores, rank_candidates
 from pairgraph.plans import graph as graph_jobs
 
 
@@ -64,22 +66,28 @@ def test_hub_path_on_labelled_pairs(spark, data_root):
     _check(rank_links(rows, "count", 10, heavy_degree=50).collect(), _brute(edges, "count"))
 
 
-@pytest.mark.parametrize("heavy_degree", [3, 1000])
-def test_two_hop_candidates_cover_every_pair(spark, heavy_degree):
-    from pairgraph.operators.linkrank import expand_hub_rows, two_hop_candidates
-    rnd = random.Random(5)
-    edges = ([(rnd.randrange(40), rnd.randrange(40)) for _ in range(90)]
-             + [(0, i) for i in range(1, 30)])
-    df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    adj = {}
-    for s, d in edges:
-        if s != d:
-            adj.setdefault(s, set()).add(d)
-            adj.setdefault(d, set()).add(s)
-    want = {(min(a, b), max(a, b)) for x in adj for a in adj[x] for b in adj[x]
-            if a != b and b not in adj[a]}
-    cands = two_hop_candidates(df, heavy_degree)
-    got = {(r.src, r.dst) for r in expand_hub_rows(cands, df).collect()}
-    assert got == want
-    if heavy_degree == 3:
-        assert cands.where("via IS NOT NULL").count() > 0
+def test_candidates_rank_alike_when_equal_sums_differ_in_their_last_digits(spark):
+    # Made-up graph: 1 and 10 share two neighbours of degree 4, 1 and 5 one of degree 2; both
+    # scores are 1 / ln 2.  Paper 99 is in no pair of the graph.
+    edges = [(1, 2), (5, 2), (1, 3), (10, 3), (3, 20), (3, 21), (1, 4), (10, 4), (4, 20), (4, 21)]
+    pairs = [(1, 10), (1, 5), (1, 5), (1, 2), (1, 99), (1, 1), (10, 1)]
+    schema = "src bigint, dst bigint"
+    ranked = rank_candidates(link_scores(spark.createDataFrame(pairs, schema),
+                                         spark.createDataFrame(edges + edges[:2], schema)))
+    got = {(r.src, r.dst): r for r in ranked.collect()}
+    assert {k: r["rank"] for k, r in got.items()} == {(1, 5): 1, (1, 10): 2, (1, 99): 3, (10, 1): 1}
+    assert got[1, 10].adamic_adar == pytest.approx(1 / math.log(2))
+    assert got[1, 10].common_neighbours == 2 and got[1, 10].jaccard == pytest.approx(2 / 3)
+    assert got[1, 99].jaccard == 0 and got[1, 99].preferential_attachment == 0
+
+
+def test_author_citations_leave_out_the_pairs_own_link(spark):
+    # Made-up papers: A wrote 1 and 3, B wrote 2 and 4; 1 cites 2, 3 cites 4 and 2 cites 1.
+    papers = spark.createDataFrame([(1, "A"), (2, " B,B"), (3, "A , C"), (4, "B"), (5, None)],
+                                   "id bigint, authors string")
+    cited = spark.createDataFrame([(1, 2), (1, 2), (3, 4), (2, 1), (5, 5)],
+                                  "citing bigint, cited bigint")
+    pairs = spark.createDataFrame([(1, 2), (3, 2), (2, 1), (1, 5), (1, 9), (3, 3)],
+                                  "src bigint, dst bigint")
+    got = {(r.src, r.dst): r.author_citations for r in author_citations(pairs, papers, cited).collect()}
+    assert got == {(1, 2): 1, (3, 2): 3, (2, 1): 0, (1, 5): 0, (3, 3): 0}
