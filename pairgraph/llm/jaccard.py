@@ -3,14 +3,15 @@
 Two documents link if their sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 1. *Equal sets* are one from the start, so exact copies never meet as pairs.
-2. *Shared shingles.*  Shingles are dealt out by hash to find those of two or more sets.  A set
-   with less than 0.8 of its shingles shared can't link to any other and needs no comparison.
+2. *Shared shingles.*  Each set deals out the three tenths of its shingles with the least hashes.  Two
+   linked sets have a known number of these in common.  A set that shares fewer with all sets of
+   about its size can't link to any and needs no comparison.
 3. *Groups.*  The other sets are sorted so that similar ones are neighbours and cut into groups of
    bounded size.  Each group stores the union of its members' shingles, which bounds how much of a
    set any member can hold.  The members of each group are compared among themselves.
 4. *Visits.*  Sets are then regrouped by the components found so far.  A set visits another group
-   only if they share a shingle among the few that any link must share, and only for members of
-   other components.  The group is opened for it only if the union holds enough of its shingles.
+   only if the group's first shingles hold as many of its own as any link needs, and only for members
+   of other components.  The group is opened for it only if the union holds enough of its shingles.
 
 Every stage works on blocks of bounded size, keeps all candidates and writes to shared storage.
 
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgraph.llm import shingles
@@ -44,84 +45,133 @@ PART_SHINGLES = 500_000
 #: Groups that one task cuts; with many small tasks most groups would stay small.
 GROUPS_PER_TASK = 4
 
-PACKED = "part int, sets binary, sizes binary, tokens binary"
-PACKED_TYPE = pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("sizes", pa.binary()),
-                         ("tokens", pa.binary())])
+#: A set deals out its least tenth of shingles besides those that a linked set may lack.
+SPARE = 10
+
+DEALT = "part int, sets binary, classes binary, tokens binary"
+DEALT_TYPE = pa.schema([("part", pa.int32()), ("sets", pa.binary()), ("classes", pa.binary()),
+                        ("tokens", pa.binary())])
+SHARING = "set long, known long, told long"
 SET = "set long, size long, tokens binary"
 
 
-def pack(part: np.ndarray, sets: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> pa.Table:
-    """One row for each part, with the set, its size and the shingle of each entry."""
+def smallest_partner(size: Column) -> Column:
+    """The least size of a set that links to one of ``size``."""
+    return F.ceil(size * PERCENT / 100)
+
+
+def least_common(size: Column) -> Column:
+    """How many of its first shingles two sets have in common at least if the smaller has ``size``."""
+    return F.greatest(F.floor(size / SPARE), F.lit(1))
+
+
+def first_shingles(sizes: np.ndarray) -> np.ndarray:
+    """How many shingles a set must deal out to find ``least_common`` of them in a linked set.
+
+    All sets order their shingles by hash.  Of a set's shingles a linked one lacks a fifth at most,
+    so the n-th that both hold is among the first n and a fifth of either.
+    """
+    return sizes - -(-PERCENT * sizes // 100) + np.maximum(sizes // SPARE, 1)
+
+
+def size_classes(sizes: np.ndarray) -> np.ndarray:
+    """Linked sets are in the same class or in neighbouring ones."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / np.log(100 / PERCENT) + 1e-9).astype(np.uint8)
+
+
+def pack(part: np.ndarray, sets: np.ndarray, classes: np.ndarray, tokens: np.ndarray) -> pa.Table:
+    """One row for each part, with the set, its size class and the shingle of each entry."""
     order = np.lexsort((sets, part))
-    part, columns = part[order], [sets[order], sizes[order].astype(np.int32), tokens[order]]
+    part, columns = part[order], [sets[order], classes[order], tokens[order].astype(np.uint32)]
     at = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)])
     cuts = list(zip(at, np.append(at[1:], len(part))))
     return pa.table([pa.array(part[at], pa.int32()),
                      *[pa.array([c[a:b].tobytes() for a, b in cuts], pa.binary())
-                       for c in columns]], schema=PACKED_TYPE)
+                       for c in columns]], schema=DEALT_TYPE)
 
 
-def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in
-                 (("sets", np.uint64), ("sizes", np.int32), ("tokens", np.uint64)))
+def runs(*columns: np.ndarray) -> np.ndarray:
+    """True where a sorted row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return new
 
 
 def deal_shingles(parts: int):
-    """Sends each shingle to the part that counts it.
+    """Sends the first shingles of each set to the parts that look for other sets with them.
 
-    A shingle that several texts of a chunk hold is known to be shared: those texts' entries go to
-    parts of their own, by set, and one goes to be counted.  A passage that very many documents
-    quote is thus counted from few entries.
+    A shingle that several sets of one chunk and size class hold is known to be shared: they only
+    send how many such shingles they have, and a task sends one entry without a set in their place.
+    A passage that very many documents quote is thus counted from few entries.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(0, np.uint64)
         for batch in batches:
             for n, text, tokens in shingles.chunks(batch.column(0), SHINGLE_WORDS):
                 sets, sizes = shingles.set_hashes(n, text, tokens)
                 first = np.zeros(n, bool)
                 first[np.unique(sets, return_index=True)[1]] = True
-                text, tokens = text[first[text]], tokens[first[text]]
-                order = np.argsort(tokens, kind="stable")
-                text, tokens = text[order], tokens[order]
-                new = np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)]
-                shared = ~new | ~np.append(new[1:], True)[:len(tokens)]
-                part = np.concatenate([tokens[new] % np.uint64(parts),
-                                       parts + sets[text[shared]] % np.uint64(parts)])
-                text = np.concatenate([text[new], text[shared]])
-                tokens = np.concatenate([tokens[new], tokens[shared]])
-                yield from pack(part.astype(np.int32), sets[text], sizes[text],
-                                tokens).to_batches()
+                place = np.arange(len(text)) - np.searchsorted(text, text)
+                dealt = first[text] & (place < first_shingles(sizes)[text])
+                text, tokens, classes = text[dealt], tokens[dealt], size_classes(sizes)[text[dealt]]
+                order = np.lexsort((classes, tokens))
+                text, tokens, classes = text[order], tokens[order], classes[order]
+                new = runs(tokens, classes)
+                known = ~new | ~np.append(new[1:], True)[:len(new)]
+                count = np.bincount(text[known], minlength=n)
+                owner = np.flatnonzero(count)
+                mark = tokens ^ shingles.mix(classes.astype(np.uint64) + np.uint64(1))
+                blank = known & new & ~np.isin(mark, sent)
+                sent = np.union1d(sent, mark[blank])
+                alone = ~known | blank
+                part = np.concatenate([tokens[alone] % np.uint64(parts),
+                                       parts + sets[owner] % np.uint64(parts)])
+                yield from pack(
+                    part.astype(np.int32),
+                    np.concatenate([np.where(blank, 0, sets[text])[alone].astype(np.uint64), sets[owner]]),
+                    np.concatenate([classes[alone], np.zeros(len(owner), np.uint8)]),
+                    np.concatenate([tokens[alone] >> np.uint64(16) & np.uint64(0xFFFFFFFF),
+                                    count[owner].astype(np.uint64)])).to_batches()
     return deal
 
 
 def find_shared(parts: int):
-    """Keeps the entries of shingles that two or more sets hold, and sends them on by set."""
+    """(set, known, told): how many shingles of a set others hold, by its own chunk or by this part."""
     def find(rows: pa.Table) -> pa.Table:
-        sets, sizes, tokens = unpack(rows)
-        if rows["part"][0].as_py() < parts:
-            order = np.lexsort((sets, tokens))
-            sets, sizes, tokens = sets[order], sizes[order], tokens[order]
-            same = (tokens[1:] == tokens[:-1]) & (sets[1:] != sets[:-1])
-            # Entries of one shingle are neighbours: it is shared if any two of them differ.
-            run = np.cumsum(np.append(False, tokens[1:] != tokens[:-1]))
-            shared = np.bincount(run[1:][same], minlength=run[-1] + 1)[run] > 0
-            sets, sizes, tokens = sets[shared], sizes[shared], tokens[shared]
-        return pack((sets % np.uint64(parts)).astype(np.int32), sets, sizes, tokens)
+        sets, classes, tokens = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (
+            ("sets", np.uint64), ("classes", np.uint8), ("tokens", np.uint32)))
+        if rows["part"][0].as_py() >= parts:
+            known, told = tokens.astype(np.int64), np.zeros(len(sets), np.int64)
+        else:
+            order = np.lexsort((sets, classes, tokens))
+            sets, classes, tokens = sets[order], classes[order].astype(np.int64), tokens[order]
+            at = np.flatnonzero(runs(tokens, classes))
+            run = np.cumsum(runs(tokens, classes)) - 1
+            # Sorted by set, a run with two sets differs at its ends.
+            shared = sets[at] != sets[np.append(at[1:], len(sets)) - 1]
+            near = (tokens[at][1:] == tokens[at][:-1]) & (np.diff(classes[at]) == 1)
+            shared[1:] |= near
+            shared[:-1] |= near
+            kept = shared[run] & (sets != 0) & runs(tokens, classes, sets)
+            sets, told = np.unique(sets[kept], return_counts=True)
+            known = np.zeros(len(sets), np.int64)
+        return pa.table({"set": sets.view(np.int64), "known": known, "told": told.astype(np.int64)})
     return find
 
 
-def gather_sets(rows: pa.Table) -> pa.Table:
-    """The shared shingles of each set that has enough of them to link to another."""
-    sets, sizes, tokens = unpack(rows)
-    order = np.lexsort((tokens, sets))
-    sets, sizes, tokens = sets[order], sizes[order], tokens[order]
-    new = np.append(True, (sets[1:] != sets[:-1]) | (tokens[1:] != tokens[:-1]))
-    sets, sizes, tokens = sets[new], sizes[new], tokens[new]
-    at = np.flatnonzero(np.append(True, sets[1:] != sets[:-1]))
-    end = np.append(at[1:], len(sets))
-    kept = 100 * (end - at) >= PERCENT * sizes[at].astype(np.int64)
-    return pa.table({"set": sets[at[kept]].view(np.int64), "size": sizes[at[kept]].astype(np.int64),
-                     "tokens": pa.array([tokens[a:b].tobytes() for a, b in
-                                         zip(at[kept], end[kept])], pa.binary())})
+def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set, size, tokens) of each text that has the set expected of it."""
+    for batch in batches:
+        wanted, at = batch.column(1).to_numpy().view(np.uint64), 0
+        for n, text, tokens in shingles.chunks(batch.column(0), SHINGLE_WORDS):
+            sets, sizes = shingles.set_hashes(n, text, tokens)
+            ends = np.cumsum(sizes)
+            own = np.flatnonzero(sets == wanted[at:at + n])
+            at += n
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets[own].view(np.int64)), pa.array(sizes[own].astype(np.int64)),
+                 pa.array([tokens[ends[i] - sizes[i]:ends[i]].tobytes() for i in own], pa.binary())],
+                ["set", "size", "tokens"])
 
 
 class Group:
@@ -178,7 +228,10 @@ GROUP_TYPE = pa.schema([("group", pa.int64()), *[(c, pa.binary()) for c in (
 
 
 def cut_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts sorted sets (set, size, tokens, rank) into groups, with the links inside each."""
+    """Cuts sorted sets (set, size, tokens, rank) into groups, with the links inside each.
+
+    Rows that repeat a set count once.
+    """
     def closed(some: list[tuple]) -> pa.RecordBatch:
         sets, sizes, tokens, ranks = zip(*some)
         tokens = [np.frombuffer(t, np.uint64) for t in tokens]
@@ -191,9 +244,12 @@ def cut_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                "links": [{"a": sets[a], "b": sets[b]} for a, b in links]}
         return pa.RecordBatch.from_pylist([row], GROUP_TYPE)
 
-    some, size = [], 0
+    some, size, last = [], 0, None
     for batch in batches:
         for row in zip(*[c.to_pylist() for c in batch.columns]):
+            if row[0] == last:
+                continue
+            last = row[0]
             some.append(row)
             size += len(row[2]) // 8
             if len(some) == GROUP_SETS or size >= GROUP_SHINGLES:
@@ -210,25 +266,15 @@ def read_group(row: dict) -> tuple[Group, np.ndarray, list[np.ndarray]]:
     return Group(sets, sizes, tokens), ranks, tokens
 
 
-def telling(size: int, tokens: np.ndarray) -> np.ndarray:
-    """The shingles of which any two linked sets share one.
-
-    All sets order their shingles alike, unshared ones first and then by hash.  A link needs one
-    in common among the first ``size - ceil(0.8 size) + 1``.
-    """
-    first = size - -(-PERCENT * size // 100) + 1
-    return tokens[:max(0, first - (size - len(tokens)))]
-
-
 def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, group, low, least, most) of the members that tell by a shingle.
+    """(token, group, low, least, most) of the members that have a shingle among their first.
 
     ``low`` is their least rank, ``least`` and ``most`` bound their sizes.
     """
     for batch in batches:
         for row in batch.to_pylist():
             group, ranks, tokens = read_group(row)
-            told = [telling(s, t) for s, t in zip(group.sizes.tolist(), tokens)]
+            told = [t[:n] for n, t in zip(first_shingles(group.sizes), tokens)]
             token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
             n = [len(t) for t in told]
             rank, size = np.repeat(ranks, n), np.repeat(group.sizes, n)
@@ -243,11 +289,11 @@ def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def query_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(token, set, home, rank, size) for each set and each shingle it tells by."""
+    """(token, set, home, rank, size) for each set and each of its first shingles."""
     for batch in batches:
         for row in batch.to_pylist():
             group, ranks, tokens = read_group(row)
-            told = [telling(s, t) for s, t in zip(group.sizes.tolist(), tokens)]
+            told = [t[:n] for n, t in zip(first_shingles(group.sizes), tokens)]
             n = [len(t) for t in told]
             token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -276,16 +322,24 @@ def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           for i in (0, 1)], ["a", "b"])
 
 
-def linkable_sets(docs: DataFrame, text: str, n_shingles: int) -> DataFrame:
+def linkable_sets(docs: DataFrame, key: str, text: str, leaders: DataFrame) -> DataFrame:
     """(set, size, tokens) of the distinct sets that may link to another one.
 
-    ``n_shingles`` of all texts together set the number of parts, so that no part outgrows a task.
+    ``leaders`` names one document (least) for each set and its n_shingles.  Their total sets the
+    number of parts, so that no part outgrows a task.  Rows that repeat key and text repeat the set.
     """
+    total = leaders.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                -(-n_shingles // PART_SHINGLES))
-    dealt = docs.select(text).mapInArrow(deal_shingles(parts), PACKED)
-    shared = dealt.groupBy("part").applyInArrow(find_shared(parts), PACKED)
-    return shared.groupBy("part").applyInArrow(gather_sets, SET)
+                -(-total // PART_SHINGLES))
+    dealt = docs.select(text).mapInArrow(deal_shingles(parts), DEALT)
+    shared = (dealt.groupBy("part").applyInArrow(find_shared(parts), SHARING)
+              .groupBy("set").agg((F.max("known") + F.sum("told")).alias("shared")))
+    enough = F.col("shared") >= least_common(smallest_partner(F.col("n_shingles")))
+    wanted = write_table(leaders.join(shared, "set").where(enough).select("least", "set"),
+                         fresh_dir(docs.sparkSession, "wanted"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return (texts.join(wanted, texts["key"].eqNullSafe(wanted["least"])).select("text", "set")
+            .mapInArrow(read_sets, SET))
 
 
 def links_between(sets: DataFrame) -> DataFrame:
@@ -302,15 +356,17 @@ def links_between(sets: DataFrame) -> DataFrame:
     # Large components get low ranks: their members are visited and do not visit.
     found = components(first)
     counted = found.groupBy("component").agg(F.count("*").alias("n"))
-    ranked = (sets.join(found.join(counted, "component"), sets["set"] == found["id"], "left")
-              .select("set", "size", "tokens", F.coalesce("component", "set").alias("part"),
+    ranked = (sets.select("set", start.alias("start")).distinct()
+              .join(found.join(counted, "component"), F.col("set") == F.col("id"), "left")
+              .select("set", "start", F.coalesce("component", "set").alias("part"),
                       F.coalesce("n", F.lit(1)).alias("n")))
     # Among equally large ones, those that share their least shingle are neighbours.
-    places = ranked.groupBy("part").agg(F.min(start).alias("start"))
+    places = ranked.groupBy("part").agg(F.min("start").alias("start"))
     rank = (F.shiftleft(-F.least(F.floor(F.log2("n")), F.lit(31)).cast("long"), 58)
             + F.shiftleft(F.pmod(F.xxhash64("start"), F.lit(1 << 26)), 32)
             + F.pmod(F.xxhash64("part"), F.lit(1 << 32)))
-    near = (ranked.join(places, "part").select("set", "size", "tokens", rank.alias("rank"))
+    ranks = ranked.drop("start").join(places, "part").select("set", rank.alias("rank"))
+    near = (sets.join(ranks, "set").select("set", "size", "tokens", "rank")
             .repartitionByRange(tasks, "rank", "set").coalesce(tasks)
             .sortWithinPartitions("rank", "set"))
     groups = write_table(near.mapInArrow(cut_groups, GROUP), fresh_dir(spark, "groups"))
@@ -320,7 +376,8 @@ def links_between(sets: DataFrame) -> DataFrame:
     fits = (100 * F.col("most") >= PERCENT * F.col("size")) & (
         PERCENT * F.col("least") <= 100 * F.col("size"))
     visits = (queries.join(matrix, "token").where("group <> home AND low < rank").where(fits)
-              .select("set", "group").distinct())
+              .groupBy("set", "group", "size").count()
+              .where(F.col("count") >= least_common(smallest_partner(F.col("size")))).select("set", "group"))
     visitors = visits.join(sets, "set").select(
         "group", F.col("set").alias("visitor"), "size", "tokens")
     blank = [F.lit(None).cast(groups.schema[c].dataType).alias(c)
@@ -348,10 +405,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     rows = write_table(docs.select(F.col(key).alias("key"), measured(F.col(text)).alias("m"))
                        .select("key", "m.*"), fresh_dir(spark, "sets"))
-    total = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    sets = write_table(linkable_sets(docs, text, total), fresh_dir(spark, "linkable"))
+    leaders = rows.where("n_shingles > 0").groupBy("set").agg(
+        F.min("key").alias("least"), F.first("n_shingles").alias("n_shingles"))
+    sets = write_table(linkable_sets(docs, key, text, leaders), fresh_dir(spark, "linkable"))
     found = components(links_between(sets))
-    leaders = rows.where("n_shingles > 0").groupBy("set").agg(F.min("key").alias("least"))
     named = leaders.join(found, leaders["set"] == found["id"], "left").select(
         "set", "least", F.coalesce("component", "set").alias("component"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
