@@ -7,12 +7,9 @@ calculations instead.
 
 from __future__ import annotations
 
+from pairgraph.operators.features import FEATURES
 from pairgraph.plans.features_sql import LINK_FEATURES_SQL
 
-_FEATURES = ["titles_intersection", "authors_intersection", "journal_intersection",
-             "abstract_intersection", "time_dist", "titles_jaccard", "authors_jaccard",
-             "journal_jaccard", "abstract_jaccard", "common_neighbours"]
-
 SPLIT_TRAIN_TEST_SQL = """
 SELECT src, dst, label,
   CASE WHEN CAST(('0x' || substr(md5('42:' || src || ':' || dst), 1, 8)) AS UBIGINT) % 100 < 70
@@ -22,13 +19,13 @@ WHERE src IN (SELECT id FROM papers) AND dst IN (SELECT id FROM papers)"""
 
 ASSEMBLE_FEATURE_VECTORS_SQL = f"""
 WITH lf AS ({LINK_FEATURES_SQL})
-SELECT src, dst, label, [{", ".join(f"CAST({c} AS DOUBLE)" for c in _FEATURES)}] AS features
-FROM lf WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _FEATURES)}"""
+SELECT src, dst, label, [{", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES)}] AS features
+FROM lf WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}"""
 
 FEATURE_MEANS_BY_LABEL_SQL = f"""
 WITH lf AS ({LINK_FEATURES_SQL}),
 long AS ({" UNION ALL ".join(
-    f"SELECT '{c}' AS feature, label, CAST({c} AS DOUBLE) AS v FROM lf" for c in _FEATURES)})
+    f"SELECT '{c}' AS feature, label, CAST({c} AS DOUBLE) AS v FROM lf" for c in FEATURES)})
 SELECT feature, label, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev,
        min(v) AS min_value, max(v) AS max_value
 FROM long WHERE v IS NOT NULL GROUP BY feature, label"""
