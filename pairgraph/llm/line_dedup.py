@@ -1,12 +1,11 @@
-"""Removal of passages that repeat earlier ones, by winnowing over line hashes.
+"""Removal of passages that repeat earlier ones, by hashes of the least passages that count.
 
 A text is read as lines, which also end after a sentence, so that a passage is found in whatever
-paragraph it stands.  Each line is hashed, a short one together with the next two.  In every window of
-``WINDOW`` lines the longest one, then the one with the least hash, is a fingerprint; a long line
-always is.  Two texts that share a run of at least ``MIN_WORDS`` words in whole lines thus share a
-fingerprint: such a run has a long line or fills a window.  Each fingerprint is joined
-to the first place where it occurs, and the match is extended line by line both ways.  Runs of
-``MIN_WORDS`` words or more are deleted; their first occurrence stays.
+paragraph it stands; blank lines belong to the line before them.  From each line on, as many lines
+as hold ``MIN_WORDS`` words are hashed together, and so are those that end with it.  A run of lines
+with that many words consists of such passages, so it repeats an earlier text exactly if each of
+them does.  Every passage that occurred before is deleted, wherever that was; what several earlier
+texts hold in part is thus found as well.  The first occurrence stays.
 
 Documents are ordered by their key, and places in a text by position.
 
@@ -24,17 +23,13 @@ from pairgraph.llm.columns import free_name, let
 from pairgraph.plans.common import write_table
 from pairgraph.session import fresh_dir
 
-#: Lines of which one at least is a fingerprint, and lines that a short one is hashed with.
-WINDOW = 3
-GRAM = 3
 #: Words from which on a repeated run is deleted.
 MIN_WORDS = 40
+#: Lines and words are counted in one number, lines * ONE_LINE + words.
+ONE_LINE = 128
 
-#: Words from which on a line is long: a run of fewer lines than fill a window has such a line.
-LONG_LINE = -(-MIN_WORDS // (WINDOW + GRAM - 2))
-
-#: After a line break, or after a space that follows the end of a sentence.
-LINE_END = r"(?<=\n)|(?<=\p{L}[.!?] )"
+#: After a line break, or after a space that follows the end of a sentence, unless the rest is blank.
+LINE_END = r"(?:(?<=\n)|(?<=\p{L}[.!?] ))(?=[ \t\r\x0b\f]*+[^ \t\n\r\x0b\f])"
 BLANK = " \t\n\r\x0b\f"
 
 
@@ -52,61 +47,51 @@ def line_values(text: Column) -> Column:
     return let(F.transform(lines_of(text), lambda line: F.btrim(line, F.lit(BLANK))), values)
 
 
-def fingerprints(h: Column, w: Column) -> Column:
-    """(at, g) of the lines that stand for their window or for themselves, counted from 0."""
-    def gram(words: Column, i: Column) -> Column:
-        together = F.xxhash64(*[F.get(h, i + k) for k in range(GRAM)])
-        return F.struct((-words).alias("w"),
-                        F.when(words >= LONG_LINE, F.get(h, i)).otherwise(together).alias("g"))
-
-    def minima(values: Column) -> Column:
-        windows = F.sequence(F.lit(1), F.greatest(F.size(values) - WINDOW + 1, F.lit(1)))
-        least = F.transform(windows, lambda i: let(
-            F.slice(values, i, WINDOW),
-            lambda v: (i + F.array_position(v, F.array_min(v)) - 2).cast("int")))
-        own = F.filter(F.transform(values, lambda x, i: F.when(x["w"] <= -LONG_LINE, i)),
-                       lambda i: i.isNotNull())
-        return F.transform(F.array_distinct(F.concat(least, own)), lambda i: F.struct(
-            i.alias("at"), F.get(values, i)["g"].alias("g")))
-
-    return let(F.transform(w, gram), minima)
-
-
-def matching(a: Column, b: Column) -> Column:
-    """How many lines two lists have in common from their start on."""
-    differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
-    return F.when(differs > 0, differs - 1).otherwise(F.least(F.size(a), F.size(b))).cast("int")
-
-
-def extended(match: Column, h: Column, w: Column, earlier: Column) -> Column:
-    """The run (start, end, words) around one matching line."""
-    at, there = match["at"], match["at"] - match["shift"]
-    end = at + matching(F.slice(h, at + 1, F.size(h)), F.slice(earlier, there + 1, F.size(earlier)))
-    start = at - matching(F.reverse(F.slice(h, 1, at)), F.reverse(F.slice(earlier, 1, there)))
-    return let(F.struct(start.alias("start"), end.alias("end")), lambda run: F.struct(
-        run["start"], run["end"],
-        F.aggregate(F.slice(w, run["start"] + 1, run["end"] - run["start"]), F.lit(0),
-                    lambda n, x: n + x).alias("words")))
-
-
-def repeated_runs(lines: DataFrame) -> DataFrame:
-    """(doc, start, end) of each run of lines that occurs earlier, from (doc, h, w)."""
-    places = lines.select("doc", F.inline(fingerprints(F.col("h"), F.col("w"))))
-    firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "at")).alias("first"),
+def least_passages(h: Column, w: Column) -> Column:
+    """(start, end, g) of the passages that hold ``MIN_WORDS`` words, but not without their first
+    line or not without their last; ``g`` is a hash of what they say."""
+    def counted(words: Column) -> Column:
+        """For each line, the lines from it on that are needed, and their words."""
+        # Only the first line of a text can be blank, so one more line than words is enough.
+        return F.transform(words, lambda _, i: F.aggregate(
+            F.slice(words, i + 1, MIN_WORDS + 1), F.lit(0),
+            lambda n, x: F.when(n.bitwiseAND(ONE_LINE - 1) < MIN_WORDS, n + x + ONE_LINE).otherwise(n)))
+
+    def passage(start: Column, n: Column) -> Column:
+        return F.struct(start.alias("start"), (start + n).alias("end"),
+                        F.xxhash64(F.slice(h, start + 1, n)).alias("g"))
+
+    def both(words: Column, back: Column) -> Column:
+        ahead = F.transform(counted(words), lambda n, i: F.when(
+            n.bitwiseAND(ONE_LINE - 1) >= MIN_WORDS, passage(i, F.shiftright(n, 7))))
+        # Those that would do without their last line only; the others are among the first.
+        behind = F.transform(counted(back), lambda n, i: F.when(
+            n.bitwiseAND(ONE_LINE - 1) - F.get(back, i) >= MIN_WORDS,
+            passage(F.size(back) - i - F.shiftright(n, 7), F.shiftright(n, 7))))
+        return F.filter(F.concat(ahead, behind), lambda p: p.isNotNull())
+
+    least = F.transform(w, lambda x: F.least(x, F.lit(MIN_WORDS)))
+    return let(least, lambda words: let(F.reverse(words), lambda back: both(words, back)))
+
+
+def repeated_passages(lines: DataFrame) -> DataFrame:
+    """(doc, start, end) of each least passage that occurs earlier, from (doc, h, w)."""
+    places = lines.select("doc", F.inline(least_passages(F.col("h"), F.col("w"))))
+    firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "start")).alias("first"),
                                       F.count("*").alias("n")).where("n > 1").drop("n"))
     # Stored, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
     firsts = write_table(firsts, fresh_dir(lines.sparkSession, "first-places"))
-    # Fingerprints of one run lie equally far from their first occurrence.
-    shifts = (places.join(firsts, "g").where(F.struct("doc", "at") > F.col("first"))
-              .groupBy("doc", F.col("first.doc").alias("source"),
-                       (F.col("at") - F.col("first.at")).alias("shift")).agg(F.min("at").alias("at")))
-    # The lines of two texts are brought together once for all their matches.
-    pairs = shifts.groupBy("doc", "source").agg(
-        F.collect_list(F.struct("at", "shift")).alias("matches"))
-    both = (pairs.join(lines.select(F.col("doc").alias("source"), F.col("h").alias("earlier")), "source")
-            .join(lines, "doc"))
-    runs = F.transform("matches", lambda m: extended(m, F.col("h"), F.col("w"), F.col("earlier")))
-    return both.select("doc", F.inline(runs)).where(F.col("words") >= MIN_WORDS).drop("words")
+    return (places.join(firsts, "g").where(F.struct("doc", "start") > F.col("first"))
+            .select("doc", "start", "end"))
+
+
+def lines_within(passages: Column) -> Column:
+    """The numbers of the lines in sorted passages, of which none ends before the one before it."""
+    def added(p: Column, i: Column) -> Column:
+        start = F.greatest(p["start"], F.when(i > 0, F.get(passages, i - 1)["end"]))
+        return F.when(start < p["end"], F.sequence(start, p["end"] - 1)).otherwise(
+            F.array().cast("array<int>"))
+    return F.flatten(F.transform(passages, added))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -116,10 +101,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         doc.alias("doc"), line_values(F.col(text)).alias("v")).select("doc", "v.*").distinct(),
         fresh_dir(docs.sparkSession, "lines"))
     row, gone = free_name(docs, "doc"), free_name(docs, "gone")
-    runs = (repeated_runs(lines)
-            .select("doc", F.explode(F.sequence("start", F.col("end") - 1)).alias("at")).distinct()
-            .groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias(gone))
-            .withColumnRenamed("doc", row))
+    runs = (repeated_passages(lines).groupBy("doc")
+            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
+            .select(F.col("doc").alias(row), lines_within(F.col("passages")).alias(gone)))
     marked = docs.withColumn(row, doc).join(runs, row, "left")
     kept = let(lines_of(F.col(text)), lambda said: F.array_join(F.transform(F.array_except(
         F.sequence(F.lit(0), F.size(said) - 1), F.col(gone)), lambda i: F.get(said, i)), ""))

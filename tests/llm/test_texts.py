@@ -45,6 +45,17 @@ def test_line_dedup_keeps_the_first_passage(spark):
     assert line_dedup.without_repeats(empty(spark)).count() == 0
 
 
+def said(name, n):
+    """A line of ``n`` words made up for the test."""
+    return " ".join(f"{name}{i}" for i in range(n)) + "\n"
+
+
+def test_line_dedup_goes_on_after_an_edited_line(spark):
+    before, after = (["".join(said(f"{part}{i}x", 12) for i in range(5)) for part in "ab"])
+    docs = table(spark, [(1, before + said("old", 9) + after), (2, before + said("new", 9) + after)])
+    assert texts(line_dedup.without_repeats(docs))[2] == said("new", 9)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""), ("only text", "only text"),
     ("<nav>Menu, menu.</nav><article><h1>A&amp;B</h1><p>One <b>two.<br><p>Three\n four.</article>"
