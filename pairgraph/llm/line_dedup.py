@@ -74,13 +74,13 @@ def least_passages(h: Column, w: Column) -> Column:
     return let(least, lambda words: let(F.reverse(words), lambda back: both(words, back)))
 
 
-def repeated_passages(lines: DataFrame) -> DataFrame:
-    """(doc, start, end) of each least passage that occurs earlier, from (doc, h, w)."""
-    places = lines.select("doc", F.inline(least_passages(F.col("h"), F.col("w"))))
+def repeated_passages(found: DataFrame) -> DataFrame:
+    """(doc, start, end) of each least passage that occurs earlier, from (doc, passages)."""
+    places = found.select("doc", F.inline("passages"))
     firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "start")).alias("first"),
                                       F.count("*").alias("n")).where("n > 1").drop("n"))
     # Stored, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
-    firsts = write_table(firsts, fresh_dir(lines.sparkSession, "first-places"))
+    firsts = write_table(firsts, fresh_dir(found.sparkSession, "first-places"))
     return (places.join(firsts, "g").where(F.struct("doc", "start") > F.col("first"))
             .select("doc", "start", "end"))
 
@@ -97,11 +97,12 @@ def lines_within(passages: Column) -> Column:
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without repeated passages, with all columns; only ``text`` changes."""
     doc = F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text"))
-    lines = write_table(docs.where(F.col(text).isNotNull()).select(
-        doc.alias("doc"), line_values(F.col(text)).alias("v")).select("doc", "v.*").distinct(),
-        fresh_dir(docs.sparkSession, "lines"))
+    lines = docs.where(F.col(text).isNotNull()).select(
+        doc.alias("doc"), line_values(F.col(text)).alias("v")).select("doc", "v.*").distinct()
+    found = write_table(lines.select("doc", least_passages(F.col("h"), F.col("w")).alias("passages")),
+                        fresh_dir(docs.sparkSession, "passages"))
     row, gone = free_name(docs, "doc"), free_name(docs, "gone")
-    runs = (repeated_passages(lines).groupBy("doc")
+    runs = (repeated_passages(found).groupBy("doc")
             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
             .select(F.col("doc").alias(row), lines_within(F.col("passages")).alias(gone)))
     marked = docs.withColumn(row, doc).join(runs, row, "left")

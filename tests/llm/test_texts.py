@@ -56,6 +56,12 @@ def test_line_dedup_goes_on_after_an_edited_line(spark):
     assert texts(line_dedup.without_repeats(docs))[2] == said("new", 9)
 
 
+def test_line_dedup_finds_passages_whose_lines_first_occur_apart(spark):
+    a, b = said("a", 26), said("b", 26)
+    docs = table(spark, [(1, a), (2, b), (3, a + b), (4, a + b)])
+    assert texts(line_dedup.without_repeats(docs)) == {1: a, 2: b, 3: a + b, 4: ""}
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""), ("only text", "only text"),
     ("<nav>Menu, menu.</nav><article><h1>A&amp;B</h1><p>One <b>two.<br><p>Three\n four.</article>"
