@@ -6,8 +6,8 @@ corpus tells how strongly.  For an entity e and a term t near it, the pointwise
 log(p(e, t) / (p(e) p(t))) is the part of e's own information, -log p(e), that t discloses.  Terms
 that disclose ``DISCLOSURE`` of it or more are hidden as well, wherever they stand near e.
 
-Probabilities are shares of the corpus's lines.  A line that copies of a document repeat counts
-once as evidence for a pair.
+Probabilities are shares of the corpus's different lines: one that copies of a document repeat
+counts once, for a pair as for a term.
 
 Defined results: a null text counts as empty; rows that repeat id and text get the same spans; a
 failed candidate (part over 255, wrong checksum or number of digits) is dropped without a retry.
@@ -44,10 +44,11 @@ NOT_DIGIT = re.compile(r"[^0-9]")
 TERM = re.compile(r"[^\W_]{3,}")
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
-FOUND = (f"struct<spans: {SPANS}, near: array<struct<entity: string, line: long, "
+FOUND = (f"struct<spans: {SPANS}, near: array<struct<entity: string, line: long, whole: long, "
          "terms: array<struct<term: string, start: int, end: int>>>>>")
 SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-NEAR_TYPE = pa.struct([("entity", pa.string()), ("line", pa.int64()), ("terms", pa.list_(
+NEAR_TYPE = pa.struct([("entity", pa.string()), ("line", pa.int64()),
+                       ("whole", pa.int64()), ("terms", pa.list_(
     pa.struct([("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
 
 
@@ -93,10 +94,13 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """The terms of the same line near each entity, outside all entities."""
-    found = []
+    found, whole = [], {}
     taken = sorted((a, b) for _, a, b in spans)
     for kind, start, end in spans:
         opens, closes = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+        if opens not in whole:
+            whole[opens] = stable_hash(text[opens:closes if closes >= 0 else len(text)].lower())
+        here = whole[opens]
         # Words are at most this far away; a line may be very long.
         opens = max(opens, start - 40 * NEAR_WORDS)
         closes = min(len(text) if closes < 0 else closes, end + 40 * NEAR_WORDS)
@@ -105,7 +109,7 @@ def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         near = [b for b in taken if b[1] > opens and b[0] < closes]
         terms = [m for m in before + after if not any(m.start() < b and m.end() > a for a, b in near)]
         line = " ".join(m[0] for m in terms).lower()
-        found.append({"entity": f"{kind}:{text[start:end].lower()}", "line": stable_hash(line),
+        found.append({"entity": f"{kind}:{text[start:end].lower()}", "line": stable_hash(line), "whole": here,
                       "terms": [{"term": m[0].lower(), "start": m.start(), "end": m.end()}
                                 for m in terms]})
     return found
@@ -130,31 +134,32 @@ def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     """(entity, term) pairs whose term discloses the entity.
 
-    ``near``: (row, entity, line, term) of every surrounding; ``texts``: the corpus, one text
-    column.
+    ``near``: (entity, line, whole, term) of every surrounding, with hashes of the terms in it and
+    of the whole line; ``texts``: the corpus, one text column.
     """
-    lines = near.select("entity", "line", "term").distinct()
+    # An entity that a line repeats meets its terms once there.
+    lines = (near.groupBy("entity", "term", "whole").agg(F.min("line").alias("line"))
+             .select("entity", "line", "term").distinct())
     pairs = (lines.groupBy("entity", "term").agg(F.count("*").alias("together"))
              .where(F.col("together") >= MIN_LINES))
     entities = lines.select("entity", "line").distinct().groupBy("entity").agg(
         F.count("*").alias("entity_lines"))
     corpus = texts.toDF("text").select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    total = corpus.agg(F.count("*").alias("lines"))
-    n = F.lit(total.first()["lines"]).cast("double")
+    n = F.lit(corpus.select(F.xxhash64("line")).distinct().count()).cast("double")
 
     def disclosed(term_lines: Column) -> Column:
         shared = F.log(F.col("together") * n / (F.col("entity_lines") * term_lines))
         return shared >= DISCLOSURE * F.log(n / F.col("entity_lines"))
 
-    # A term stands in at least as many lines as there are rows with it near an entity.  What is
-    # too frequent even so is left out before the corpus is counted.
-    rows = near.select("row", "term").distinct().groupBy("term").agg(F.count("*").alias("rows"))
-    pairs = write_table(pairs.join(entities, "entity").join(rows, "term")
-                        .where(disclosed(F.col("rows"))), fresh_dir(near.sparkSession, "terms"))
-    words = corpus.select(F.explode(F.array_distinct(F.split("line", r"[^\p{L}\p{N}]+")))
-                          .alias("term"))
-    terms = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(
-        F.count("*").alias("term_lines"))
+    # A term stands in at least the lines that have it near an entity.  What is too frequent even
+    # so is left out before the corpus is counted.
+    known = near.select("whole", "term").distinct().groupBy("term").agg(F.count("*").alias("known"))
+    pairs = write_table(pairs.join(entities, "entity").join(known, "term")
+                        .where(disclosed(F.col("known"))), fresh_dir(near.sparkSession, "terms"))
+    words = corpus.select(F.xxhash64("line").alias("line"), F.explode(
+        F.array_distinct(F.split("line", r"[^\p{L}\p{N}]+"))).alias("term"))
+    terms = (words.join(pairs.select("term").distinct(), "term").distinct()
+             .groupBy("term").agg(F.count("*").alias("term_lines")))
     return (pairs.join(terms, "term").where(disclosed(F.col("term_lines")))
             .select("entity", "term"))
 
@@ -169,8 +174,9 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     found = write_table(docs.select(F.col(key).alias("key"), row.alias("row"),
                                     detected(F.col(text)).alias("found")).select("key", "row", "found.*"),
                         fresh_dir(docs.sparkSession, "personal-data"))
-    near = found.select("row", F.inline("near")).select("row", "entity", "line", F.inline("terms"))
-    telling = disclosing_terms(near.select("row", "entity", "line", "term"), docs.select(text))
+    near = found.select("row", F.inline("near")).select("row", "entity", "line", "whole",
+                                                         F.inline("terms"))
+    telling = disclosing_terms(near.select("entity", "line", "whole", "term"), docs.select(text))
     more = near.join(telling, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(
         F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("more"))
     spans = F.concat("spans", F.coalesce("more", F.array().cast(SPANS)))

@@ -103,6 +103,15 @@ def test_personal_data(spark):
     assert personal_data.find(empty(spark)).count() == 0
 
 
+def test_terms_beside_an_address_in_copies(spark):
+    """Names and addresses are invented."""
+    lines = [f"Zorbatron {w} a.b@x.example" for w in ("north", "south", "east")]
+    docs = table(spark, [(i, "\n".join(lines)) for i in range(40)]
+                 + [(100 + i, f"filler line {i}") for i in range(300)])
+    hidden = texts(personal_data.sanitize(docs))
+    assert hidden[0] == "\n".join(f"[TERM] {w} [EMAIL]" for w in ("north", "south", "east"))
+
+
 def test_tokens_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
     usual = sentencepiece.SentencePieceProcessor(model_file=path)
