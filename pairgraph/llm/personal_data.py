@@ -7,7 +7,8 @@ log(p(e, t) / (p(e) p(t))) is the part of e's own information, -log p(e), that t
 that disclose ``DISCLOSURE`` of it or more are hidden as well, wherever they stand near e.
 
 Probabilities are shares of the corpus's different lines: one that copies of a document repeat
-counts once, for a pair as for a term.
+counts once, for a pair as for a term.  One meeting of e and t may be chance and is taken off their
+number, so a single one tells nothing, two tell much, and many lose little.
 
 Defined results: a null text counts as empty; rows that repeat id and text get the same spans; a
 failed candidate (part over 255, wrong checksum or number of digits) is dropped without a retry.
@@ -31,8 +32,8 @@ from pairgraph.session import fresh_dir
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that are looked at.
 NEAR_WORDS = 10
-#: Different lines in which an entity and a term must meet.
-MIN_LINES = 3
+#: Meetings of an entity and a term that are put down to chance.
+CHANCE = 1
 DISCLOSURE = 0.8
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -141,14 +142,14 @@ def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     lines = (near.groupBy("entity", "term", "whole").agg(F.min("line").alias("line"))
              .select("entity", "line", "term").distinct())
     pairs = (lines.groupBy("entity", "term").agg(F.count("*").alias("together"))
-             .where(F.col("together") >= MIN_LINES))
+             .where(F.col("together") > CHANCE))
     entities = lines.select("entity", "line").distinct().groupBy("entity").agg(
         F.count("*").alias("entity_lines"))
     corpus = texts.toDF("text").select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
     n = F.lit(corpus.select(F.xxhash64("line")).distinct().count()).cast("double")
 
     def disclosed(term_lines: Column) -> Column:
-        shared = F.log(F.col("together") * n / (F.col("entity_lines") * term_lines))
+        shared = F.log((F.col("together") - CHANCE) * n / (F.col("entity_lines") * term_lines))
         return shared >= DISCLOSURE * F.log(n / F.col("entity_lines"))
 
     # A term stands in at least the lines that have it near an entity.  What is too frequent even

@@ -112,6 +112,13 @@ def test_terms_beside_an_address_in_copies(spark):
     assert hidden[0] == "\n".join(f"[TERM] {w} [EMAIL]" for w in ("north", "south", "east"))
 
 
+def test_terms_that_meet_an_address_twice(spark):
+    """Names and addresses are invented."""
+    docs = table(spark, [(1, "Quibbleton west c.d@x.example"), (2, "Quibbleton far c.d@x.example")]
+                 + [(100 + i, f"filler line {i}") for i in range(300)])
+    assert texts(personal_data.sanitize(docs))[1] == "[TERM] west [EMAIL]"
+
+
 def test_tokens_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
     usual = sentencepiece.SentencePieceProcessor(model_file=path)
