@@ -12,6 +12,10 @@ match alike.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +59,7 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-#: (licence, text): full texts and usual notices.  Add rows for others; see ``digests``.
+#: (licence, text): short licences and usual notices.  Longer ones are in ``license_texts``.
 KNOWN = (
     ("MIT", _MIT), ("MIT", "MIT License\n" + _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT),
     ("ISC", _ISC), ("ISC", "ISC License\n" + _ISC), ("Apache-2.0", _APACHE_HEADER),
@@ -69,6 +73,30 @@ KNOWN = (
 )
 
 
+#: What ends the terms of a licence; hints on how to apply them may follow or be left out.
+TERMS_END = "END OF TERMS AND CONDITIONS"
+#: What may stand before the text of a licence, besides the lines that ``canonical`` leaves out.
+TITLES = {"BSD-2-Clause": ("", "BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+          "BSD-3-Clause": ("", "BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License',
+                           "New BSD License")}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence, text) of each file in ``license_texts``, in the forms that are in use."""
+    rows = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        # A file may say after "_" which of several wordings it holds.
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")
+        rows += [(name, f"{title}\n{rights}\n{body}") for title in TITLES.get(name, ("",))
+                 for rights in ("", "All rights reserved.")
+                 for body in dict.fromkeys((text, re.sub(r"(?m)^[1-4]\. ", "* ", text)))
+                 if name in TITLES or (body, rights) == (text, "")]
+        terms, end, _ = text.partition(TERMS_END)
+        if end:
+            rows += [(name, terms), (name, terms + end)]
+    return rows
+
+
 def canonical(text: Column) -> Column:
     """Letters and digits of a text, without copyright lines, in one spelling."""
     said = F.lower(F.regexp_replace(
@@ -83,9 +111,9 @@ def digest(text: Column) -> Column:
     return F.sha2(F.nullif(canonical(text), F.lit("")), 256)
 
 
-def digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """The lookup table (digest, license) of licence texts."""
-    rows = spark.createDataFrame(list(known), "license string, text string")
+def digests(spark: SparkSession, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """The lookup table (digest, license) of (licence, text) rows, by default of all known ones."""
+    rows = spark.createDataFrame([*KNOWN, *full_texts()] if known is None else list(known), "license string, text string")
     return rows.select(digest(F.col("text")).alias("digest"), "license").distinct()
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import sentencepiece
@@ -154,6 +155,17 @@ def test_licenses(spark):
     assert all(rows[i] == ([], False) for i in (3, 4, 5, 6))
 
 
+def test_full_license_texts(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    names = ["Apache-2.0", "GPL-2.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0", "Artistic-1.0-Perl"]
+    some = [(i, (folder / f"{name}.txt").read_text()) for i, name in enumerate(names)]
+    bsd = (folder / "BSD-3-Clause.txt").read_text()
+    some.append((6, "BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n" + bsd))
+    rows = licenses.scan(table(spark, some), licenses.digests(spark)).collect()
+    assert {r["doc_id"]: (r["licenses"], r["is_license"]) for r in rows} == {
+        i: ([name], True) for i, name in enumerate([*names, "BSD-3-Clause"])}
+
+
 def test_languages_of_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = jobs.document_languages(spark, f"{data_root}/sf0.01").join(docs, "doc_id")
