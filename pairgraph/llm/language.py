@@ -42,10 +42,11 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    distinct = known.select("lang", F.xxhash64("text")).distinct()
+    sizes = {r["lang"]: r["count"] for r in distinct.groupBy("lang").count().collect()}
     if not sizes:
         return {}
-    # Four times the wanted share, so that repeated texts seldom leave the sample short.
+    # Four times the wanted share of the distinct texts, so that chance does not leave the sample short.
     share = F.create_map([F.lit(x) for lang_size in sizes.items() for x in
                           (lang_size[0], min(1.0, 4 * passages / lang_size[1]))])
     rank = F.xxhash64("text")

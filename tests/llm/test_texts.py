@@ -166,6 +166,13 @@ def test_full_license_texts(spark):
         i: ([name], True) for i, name in enumerate([*names, "BSD-3-Clause"])}
 
 
+def test_language_samples_of_copied_texts(spark):
+    """Made-up rows, most of them copies of one text."""
+    some = [("xx", f"text {i}") for i in range(100)] + [("xx", "copied")] * 20_000
+    samples = language.language_samples(spark.createDataFrame(some, "lang string, text string"))
+    assert len(samples["xx"].split("\n")) == 101
+
+
 def test_languages_of_held_out_rows(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     rows = jobs.document_languages(spark, f"{data_root}/sf0.01").join(docs, "doc_id")
