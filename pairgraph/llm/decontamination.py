@@ -3,9 +3,10 @@
 Every document queries a BM25 index of the benchmark items.  Items are indexed in blocks, and
 each term keeps its highest weight in each block.  As in block-max WAND, the sum of those maxima
 over a document's terms bounds the score of every item in a block, so blocks that cannot reach
-the threshold are skipped and only the others are scored.  An item is a hit if the document
-scores at least ``MIN_SCORE`` of what the item's own text would; it is then verified by the share
-of its word sequences that the document holds, for question and answer apart.
+the threshold are skipped and only the others are scored.  An item is a hit if the document holds
+``MIN_OVERLAP`` of its word sequences, for question and answer apart.  So only few of its words can
+be missing; the threshold is the item's own score without the heaviest so many.  Scores thus only
+save work: no hit depends on them, nor on the other items in the index.
 
 Defined results: words are runs of letters and digits in lower case; items and documents without
 words match nothing; repeated items and documents are all reported.
@@ -25,7 +26,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from pairgraph.llm.columns import free_name
 
-MIN_SCORE = 0.8
 MIN_OVERLAP = 0.8
 #: Words of each compared sequence; an item with fewer words is compared as a whole.
 SEQUENCE = 5
@@ -45,6 +45,14 @@ def sequences(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i:i + SEQUENCE]) for i in range(max(1, len(words) - SEQUENCE + 1))}
 
 
+def missing_words(part: list[str], held: set[tuple[str, ...]]) -> int:
+    """How many different words a text can lack that holds ``MIN_OVERLAP`` of the sequences."""
+    lacking = int(len(held) * (1 - MIN_OVERLAP) + 1e-9)
+    # Each missing word takes a sequence with it; where sequences repeat, the last words may not.
+    repeats = len(held) < len(part) - SEQUENCE + 1
+    return lacking + (SEQUENCE - 1 if lacking and repeats else 0)
+
+
 class Postings:
     """For each term, numbers (of items or blocks) and a weight for each, in flat arrays."""
 
@@ -72,6 +80,8 @@ class ItemIndex:
         split = sorted((x for x in split if x[1] or x[2]), key=lambda x: len(x[1]) + len(x[2]))
         self.ids = [i for i, _, _ in split]
         self.parts = [[sequences(part) for part in (q, a) if part] for _, q, a in split]
+        missing = np.array([sum(missing_words(part, sequences(part)) for part in (q, a) if part)
+                            for _, q, a in split], np.int64)
         texts = [q + a for _, q, a in split]
         mean = sum(map(len, texts)) / max(1, len(texts))
         found: dict[str, dict[int, int]] = defaultdict(lambda: defaultdict(int))
@@ -81,14 +91,12 @@ class ItemIndex:
         self.blocks = -(-len(texts) // ITEMS_PER_BLOCK)
         self.terms: dict[str, int] = {w: t for t, w in enumerate(found)}
         items, weights, in_blocks, maxima = [], [], [], []
-        own = np.zeros(len(texts))
         for hits in found.values():
             n = np.fromiter(hits, np.int64, len(hits))
             tf = np.fromiter(hits.values(), float, len(hits))
             idf = np.log(1 + (len(texts) - len(n) + 0.5) / (len(n) + 0.5))
             length = np.array([len(texts[i]) for i in n])
             weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length / mean))
-            own[n] += weight
             blocks, first = np.unique(n // ITEMS_PER_BLOCK, return_index=True)
             items.append(n)
             weights.append(weight)
@@ -96,9 +104,14 @@ class ItemIndex:
             maxima.append(np.maximum.reduceat(weight, first))
         self.postings = Postings(items, weights)
         self.bounds = Postings(in_blocks, maxima)
-        self.needed = MIN_SCORE * own
+        number, weight = self.postings.numbers.astype(np.int64), self.postings.weights
+        order = np.lexsort((-weight, number))
+        number, weight = number[order], weight[order]
+        rank = np.arange(len(number)) - np.searchsorted(number, number)
+        sure = rank >= missing[number]
+        self.needed = np.bincount(number[sure], weight[sure], len(texts))
         starts = np.arange(0, len(texts), ITEMS_PER_BLOCK)
-        self.block_needed = np.minimum.reduceat(self.needed, starts) if len(texts) else own
+        self.block_needed = np.minimum.reduceat(self.needed, starts) if len(texts) else self.needed
 
     def retrieve(self, terms: list[int]) -> list[int]:
         """Every item whose score for a document with these terms reaches its threshold."""

@@ -88,6 +88,12 @@ def test_benchmark_items(spark):
     assert decontamination.contaminated(docs, items.where("false")).count() == 0
 
 
+def test_benchmark_item_without_its_rare_words():
+    common = [(i, " ".join(WORDS[:40]), None) for i in range(50)]
+    index = decontamination.ItemIndex([*common, (99, " ".join([*WORDS[:40], *"abcdefgh"]), None)])
+    assert (99, 36 / 44) in index.search(" ".join(WORDS[:40]))
+
+
 def test_personal_data(spark):
     """Names, addresses and numbers are invented."""
     lines = [f"Zorbatron {w} a.b@x.example wrote {w}{w}" for w in ("north", "south", "east")]
