@@ -13,10 +13,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgraph.llm import (chat, decontamination, html_text, jaccard, language, licenses,
-                           line_dedup, personal_data, piece_tokens, quality)
+from pairgraph.llm import (byte_tokens, chat, decontamination, html_text, jaccard, language,
+                           licenses, line_dedup, packing, personal_data, piece_tokens, quality)
+from pairgraph.plans.common import write_table
+from pairgraph.session import fresh_dir
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+SEQUENCE_TOKENS = 2048
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -122,3 +126,20 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
                        F.char_length("learned").cast("long").alias("loss_chars"),
                        F.sha2("learned", 256).alias("loss_sha256"),
                        F.col("chars").alias("formatted_chars"))
+
+
+def token_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of every document, in pieces that fit into a training sequence."""
+    ranks = piece_tokens.read_model(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"],
+                                                 BYTE_RANKS))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_tokens.token_pieces(docs, ranks, SEQUENCE_TOKENS)
+
+
+def packed_documents(spark: SparkSession, data_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in the training sequences, with its checksum."""
+    pieces = token_pieces(spark, data_dir, tokenizer_dir)
+    stored = write_table(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"),
+                         fresh_dir(spark, "token-pieces"))
+    return packing.pack(stored, SEQUENCE_TOKENS)
