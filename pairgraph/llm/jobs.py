@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgraph.llm import (byte_tokens, chat, decontamination, html_text, jaccard, language,
+from pairgraph.llm import (byte_tokens, chat, decontamination, html_text, infill, jaccard, language,
                            licenses, line_dedup, packing, personal_data, piece_tokens, quality)
 from pairgraph.plans.common import write_table
 from pairgraph.session import fresh_dir
@@ -143,3 +143,8 @@ def packed_documents(spark: SparkSession, data_dir: str,
     stored = write_table(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"),
                          fresh_dir(spark, "token-pieces"))
     return packing.pack(stored, SEQUENCE_TOKENS)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill-in-the-middle form of every document, with digests of its output and its restored text."""
+    return infill.digests(table(spark, data_dir, "documents"))
