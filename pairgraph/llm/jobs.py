@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgraph.llm import (byte_tokens, chat, decontamination, html_text, infill, jaccard, language,
-                           licenses, line_dedup, packing, personal_data, piece_tokens, quality)
+                           lexical_search, licenses, line_dedup, packing, personal_data,
+                           piece_tokens, quality)
 from pairgraph.plans.common import write_table
 from pairgraph.session import fresh_dir
 
@@ -148,3 +149,8 @@ def packed_documents(spark: SparkSession, data_dir: str,
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill-in-the-middle form of every document, with digests of its output and its restored text."""
     return infill.digests(table(spark, data_dir, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of every benchmark item."""
+    return lexical_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
