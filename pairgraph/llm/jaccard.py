@@ -12,6 +12,8 @@ Two documents link if their sets of five-word shingles have a Jaccard similarity
 4. *Visits.*  Sets are then regrouped by the components found so far.  A set visits another group
    only if the group's first shingles hold as many of its own as any link needs, and only for members
    of other components.  The group is opened for it only if the union holds enough of its shingles.
+   Here frequent shingles come last, so that a passage which many sets quote brings none of them
+   together if they share nothing else.
 
 Every stage works on blocks of bounded size, keeps all candidates and writes to shared storage.
 
@@ -45,6 +47,13 @@ PART_SHINGLES = 500_000
 #: Groups that one task cuts; with many small tasks most groups would stay small.
 GROUPS_PER_TASK = 4
 
+#: Shingles that the most frequent ones are sought among, and how many of those are told to the tasks.
+#: Both only change the work, never a link.
+SAMPLED_SHINGLES = 50_000_000
+FREQUENT_SHINGLES = 1_000_000
+#: Bits of the map that sorts out most texts whose sets are not wanted.
+MAP_BITS = 1 << 26
+
 #: A set deals out its least tenth of shingles besides those that a linked set may lack.
 SPARE = 10
 
@@ -266,40 +275,73 @@ def read_group(row: dict) -> tuple[Group, np.ndarray, list[np.ndarray]]:
     return Group(sets, sizes, tokens), ranks, tokens
 
 
-def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def frequent_shingles(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of the sets, sorted, and how often each occurs, as a power of two."""
+    @F.arrow_udf("array<long>")
+    def numbers(tokens: pa.Array) -> pa.Array:
+        values = [np.frombuffer(t, np.int64) for t in tokens.to_pylist()]
+        ends = np.cumsum([0] + [len(v) for v in values])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
+
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    part = max(1, total // SAMPLED_SHINGLES)
+    sampled = sets.where(F.pmod(F.xxhash64("set"), F.lit(part)) == 0)
+    found = (sampled.select(F.explode(numbers("tokens")).alias("token")).groupBy("token").count()
+             .where("count > 2").orderBy(F.desc("count"), "token").limit(FREQUENT_SHINGLES).toArrow())
+    tokens = found["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    return tokens[order], np.log2(found["count"].to_numpy()[order]).astype(np.uint8)
+
+
+def rare_first(sizes: np.ndarray, tokens: list[np.ndarray], frequent: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of all sets, and how many each has; frequent shingles come last."""
+    held = np.concatenate([*tokens, np.zeros(0, np.uint64)])
+    lengths = np.array([len(t) for t in tokens], np.int64)
+    member = np.repeat(np.arange(len(tokens)), lengths)
+    often = np.zeros(len(held), np.uint8)
+    if len(frequent[0]):
+        at = np.minimum(np.searchsorted(frequent[0], held), len(frequent[0]) - 1)
+        often = np.where(frequent[0][at] == held, frequent[1][at], 0)
+    held = held[np.lexsort((held, often, member))]
+    place = np.arange(len(held)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    told = np.minimum(first_shingles(sizes), lengths)
+    return held[place < told[member]].view(np.int64), told
+
+
+def matrix_rows(frequent):
     """(token, group, low, least, most) of the members that have a shingle among their first.
 
     ``low`` is their least rank, ``least`` and ``most`` bound their sizes.
     """
-    for batch in batches:
-        for row in batch.to_pylist():
-            group, ranks, tokens = read_group(row)
-            told = [t[:n] for n, t in zip(first_shingles(group.sizes), tokens)]
-            token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
-            n = [len(t) for t in told]
-            rank, size = np.repeat(ranks, n), np.repeat(group.sizes, n)
-            order = np.argsort(token, kind="stable")
-            token, rank, size = token[order], rank[order], size[order]
-            at = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
-            bounds = [f.reduceat(x, at) if len(at) else x for f, x in
-                      ((np.minimum, rank), (np.minimum, size), (np.maximum, size))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (token[at], np.full(len(at), row["group"]), *bounds)],
-                ["token", "group", "low", "least", "most"])
-
-
-def query_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                group, ranks, tokens = read_group(row)
+                token, n = rare_first(group.sizes, tokens, frequent.value)
+                rank, size = np.repeat(ranks, n), np.repeat(group.sizes, n)
+                order = np.argsort(token, kind="stable")
+                token, rank, size = token[order], rank[order], size[order]
+                at = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:len(token)])
+                bounds = [f.reduceat(x, at) if len(at) else x for f, x in
+                          ((np.minimum, rank), (np.minimum, size), (np.maximum, size))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (token[at], np.full(len(at), row["group"]), *bounds)],
+                    ["token", "group", "low", "least", "most"])
+    return rows
+
+
+def query_rows(frequent):
     """(token, set, home, rank, size) for each set and each of its first shingles."""
-    for batch in batches:
-        for row in batch.to_pylist():
-            group, ranks, tokens = read_group(row)
-            told = [t[:n] for n, t in zip(first_shingles(group.sizes), tokens)]
-            n = [len(t) for t in told]
-            token = np.concatenate([*told, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(token), pa.array(np.repeat(group.sets, n)),
-                 pa.array(np.full(len(token), row["group"])), pa.array(np.repeat(ranks, n)),
-                 pa.array(np.repeat(group.sizes, n))], ["token", "set", "home", "rank", "size"])
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                group, ranks, tokens = read_group(row)
+                token, n = rare_first(group.sizes, tokens, frequent.value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(token), pa.array(np.repeat(group.sets, n)),
+                     pa.array(np.full(len(token), row["group"])), pa.array(np.repeat(ranks, n)),
+                     pa.array(np.repeat(group.sizes, n))], ["token", "set", "home", "rank", "size"])
+    return rows
 
 
 def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -322,6 +364,24 @@ def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           for i in (0, 1)], ["a", "b"])
 
 
+def perhaps_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is none of ``keys``.
+
+    The keys are marked in a map of ``MAP_BITS`` bits, whatever their number, which every task gets.
+    """
+    def place(c: str) -> Column:
+        # The bitmap functions count from 1.
+        return F.pmod(F.xxhash64(c), F.lit(MAP_BITS)) + 1
+
+    bits = keys.groupBy(F.bitmap_bucket_number(place(keys.columns[0])).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(keys.columns[0]))).alias("_bits"))
+    bit = F.bitmap_bit_position(place(key))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place(key)) == F.col("_bucket")).where(marked).select(
+        *rows.columns)
+
+
 def linkable_sets(docs: DataFrame, key: str, text: str, leaders: DataFrame) -> DataFrame:
     """(set, size, tokens) of the distinct sets that may link to another one.
 
@@ -338,6 +398,7 @@ def linkable_sets(docs: DataFrame, key: str, text: str, leaders: DataFrame) -> D
     wanted = write_table(leaders.join(shared, "set").where(enough).select("least", "set"),
                          fresh_dir(docs.sparkSession, "wanted"))
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = perhaps_in(texts, wanted.select("least"), "key")
     return (texts.join(wanted, texts["key"].eqNullSafe(wanted["least"])).select("text", "set")
             .mapInArrow(read_sets, SET))
 
@@ -371,8 +432,9 @@ def links_between(sets: DataFrame) -> DataFrame:
             .sortWithinPartitions("rank", "set"))
     groups = write_table(near.mapInArrow(cut_groups, GROUP), fresh_dir(spark, "groups"))
 
-    matrix = groups.mapInArrow(matrix_rows, "token long, group long, low long, least long, most long")
-    queries = groups.mapInArrow(query_rows, "token long, set long, home long, rank long, size long")
+    frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
+    matrix = groups.mapInArrow(matrix_rows(frequent), "token long, group long, low long, least long, most long")
+    queries = groups.mapInArrow(query_rows(frequent), "token long, set long, home long, rank long, size long")
     fits = (100 * F.col("most") >= PERCENT * F.col("size")) & (
         PERCENT * F.col("least") <= 100 * F.col("size"))
     visits = (queries.join(matrix, "token").where("group <> home AND low < rank").where(fits)
