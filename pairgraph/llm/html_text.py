@@ -6,6 +6,9 @@ on few paths.  Both ratios are smoothed over neighbouring blocks and multiplied,
 above a threshold mark the content.  The part of the page that holds them is the article: its
 headline and short paragraphs belong to it whatever their length.
 
+Class names tell menus, adverts and comments apart.  A name such as ``no-sidebar`` only holds such a
+word; it is believed unless the element has most of the page's text.
+
 Defined results: a null, empty or text-free page gives an empty text; unclosed and crossing tags
 are tolerated as browsers do; a page cut off in the middle keeps the text up to there.
 """
@@ -32,6 +35,8 @@ AROUND_WORDS = set(
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo promoted recommended related share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: Those that are believed in any name, since comments can be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label "
              "mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -50,24 +55,19 @@ class Element:
     tag: str
     parent: "Element | None"
     around: bool
-    inside: bool  # of an article
-    path: str
+    article: "Element | None"  # the outermost one that holds it
+    path: int  # a hash of the tags from the root
+    doubtful: "Element | None" = None  # the innermost one around it whose name may mark surroundings
     nested: int = 0  # open elements of the same inline tag
 
-    def lineage(self) -> list["Element"]:
-        found, at = [], self
-        while at:
-            found.append(at)
-            at = at.parent
-        return found[::-1]
-
 
 class Blocks(HTMLParser):
     """Collects (element, text) for each block of visible text outside AROUND elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.at = Element("", None, False, False, "")
+        self.at = Element("", None, False, None, 0)
+        self.doubtful: list[Element] = []
         self.found: list[tuple[Element, str]] = []
         self.text: list[str] = []
 
@@ -91,17 +91,41 @@ class Blocks(HTMLParser):
         if tag in VOID:
             return
         self.end_implied(tag)
-        at = self.at
-        around = (at.around or tag in HIDDEN or tag in AROUND and not (tag == "header" and at.inside)
-                  or self.marked(tag, attrs))
-        self.at = Element(tag, at, around, at.inside or tag in ARTICLE, f"{at.path}/{tag}")
-
-    def marked(self, tag: str, attrs: list) -> bool:
+        at, mark = self.at, self.marked(tag, attrs)
+        around = (at.around or tag in HIDDEN or tag in AROUND and not (tag == "header" and at.article)
+                  or mark == "sure")
+        self.at = Element(tag, at, around, at.article, hash((at.path, tag)), at.doubtful)
+        if tag in ARTICLE and not at.article:
+            self.at.article = self.at
+        if mark == "doubtful":
+            self.at.doubtful = self.at
+            self.doubtful.append(self.at)
+
+    def marked(self, tag: str, attrs: list) -> str:
+        """Whether names mark an element as surroundings: "sure", "doubtful" or ""."""
         if not attrs or tag in ("html", "body") or tag in ARTICLE:
-            return False
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        words = AROUND_WORDS.intersection(re.split(r"[^a-z]+", named.lower()))
-        return bool(words - {"header"} if self.at.inside else words)
+            return ""
+        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+        words = AROUND_WORDS.intersection(re.split(r"[^a-z]+", named))
+        if self.at.article:
+            words.discard("header")
+        if not words:
+            return ""
+        return "sure" if words & COMMENT_WORDS or words.intersection(named.split()) else "doubtful"
+
+    def blocks(self) -> list[tuple[Element, str]]:
+        """The text outside what names mark, unless that holds most of the text."""
+        sizes: dict[int, int] = defaultdict(int)
+        for element, text in self.found:
+            sizes[id(element.doubtful)] += len(text)
+        total = sum(sizes.values())
+        for element in reversed(self.doubtful):
+            sizes[id(element.parent.doubtful)] += sizes[id(element)]
+        left_out = {id(None): False}
+        for element in self.doubtful:
+            left_out[id(element)] = (2 * sizes[id(element)] <= total
+                                     or left_out[id(element.parent.doubtful)])
+        return [(e, text) for e, text in self.found if not left_out[id(e.doubtful)]]
 
     def end_implied(self, tag: str) -> None:
         """Paragraphs end where a block starts, and list items and cells at the next one."""
@@ -124,9 +148,9 @@ class Blocks(HTMLParser):
             self.flush()
 
 
-def content_paths(blocks: list[tuple[Element, str]]) -> set[str]:
+def content_paths(blocks: list[tuple[Element, str]]) -> set[int]:
     """The tag paths whose smoothed text and punctuation ratios stand out."""
-    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(3))
+    totals: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(3))
     for element, text in blocks:
         totals[element.path] += (len(text), len(PUNCTUATION.findall(text)), 1)
     ratios = np.array([totals[e.path][:2] / totals[e.path][2] for e, _ in blocks])
@@ -137,15 +161,29 @@ def content_paths(blocks: list[tuple[Element, str]]) -> set[str]:
     return {e.path for (e, _), f in zip(blocks, fused) if f >= THRESHOLD * fused.max()}
 
 
+def shared_part(elements: list[Element]) -> Element:
+    """The smallest element that holds all of ``elements``."""
+    above, at = [], elements[0]
+    while at:
+        above.append(at)
+        at = at.parent
+    level = {id(e): n for n, e in enumerate(above)}
+    highest = 0
+    for at in elements:
+        passed = []
+        while id(at) not in level:
+            passed.append(at)
+            at = at.parent
+        highest = max(highest, level[id(at)])
+        level.update((id(e), level[id(at)]) for e in passed)
+    return above[highest]
+
+
 def article(blocks: list[tuple[Element, str]]) -> Element:
     """The smallest part of the page with all content: an article element if there is one."""
     paths = content_paths(blocks)
-    lines = [e.lineage() for e, _ in blocks if e.path in paths]
-    marked = [next((e for e in line if e.tag in ARTICLE), None) for line in lines]
-    if any(marked):
-        lines = [[*e.lineage()] for e in marked if e]
-    shared = [level[0] for level in zip(*lines) if all(e is level[0] for e in level)]
-    holder = shared[-1]
+    content = [e for e, _ in blocks if e.path in paths]
+    holder = shared_part([e.article for e in content if e.article] or content)
     # A text block alone is no part of a page; what holds it is.
     return holder.parent if holder.tag in ("p", "h1", "h2", "h3", "li") else holder
 
@@ -156,17 +194,20 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    if not parser.found:
+    blocks = parser.blocks()
+    if not blocks:
         return ""
-    holder = article(parser.found)
-    within: dict[int, bool] = {id(holder): True, id(None): False}
-
-    def held(e: Element | None) -> bool:
-        if id(e) not in within:
-            within[id(e)] = held(e.parent)
-        return within[id(e)]
-
-    return "\n".join(text for e, text in parser.found if held(e))
+    within = {id(article(blocks)): True, id(None): False}
+    kept = []
+    for element, text in blocks:
+        passed = []
+        while id(element) not in within:
+            passed.append(element)
+            element = element.parent
+        within.update((id(e), within[id(element)]) for e in passed)
+        if within[id(element)]:
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def extract(html: Column) -> Column:

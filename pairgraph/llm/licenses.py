@@ -100,7 +100,7 @@ def full_texts() -> list[tuple[str, str]]:
 def canonical(text: Column) -> Column:
     """Letters and digits of a text, without copyright lines, in one spelling."""
     said = F.lower(F.regexp_replace(
-        text, r"(?im)^\W*(?:copyright\b|\(c\)|©)(?=.*\d{4}|.*all rights reserved).*$", ""))
+        text, r"(?im)^[^\w\n]*+(?:copyright\b|\(c\)|©)(?=.*\d{4}|.*all rights reserved).*$", ""))
     for other, usual in SPELLINGS.items():
         said = F.replace(said, F.lit(other), F.lit(usual))
     return F.regexp_replace(said, r"[^\p{L}\p{N}]+", "")

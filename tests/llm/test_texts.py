@@ -63,6 +63,33 @@ def test_line_dedup_finds_passages_whose_lines_first_occur_apart(spark):
     assert texts(line_dedup.without_repeats(docs)) == {1: a, 2: b, 3: a + b, 4: ""}
 
 
+def test_line_dedup_leaves_first_passages_and_short_lines_whole(spark):
+    padded = "Total" + " " * 45 + "12\n"
+    line = said("again", 7)
+    docs = table(spark, [(1, padded), (2, padded), (3, line * 20)])
+    assert texts(line_dedup.without_repeats(docs)) == {1: padded, 2: padded, 3: line * 6}
+
+
+def test_deep_pages_and_names_that_only_mention_surroundings():
+    deep = "<div>" * 100_000 + "<p>Deep, deep text.</p>"
+    assert html_text.main_text(deep) == "Deep, deep text."
+    assert html_text.main_text("<div>a, b." * 20_000).count("\n") == 19_999
+    body = "<p>The article, with its text.</p><p>It goes on, and on.</p>"
+    for names in ("class='content no-sidebar'", "class='page has-header'", "id=social-history"):
+        page = f"<div {names}>{body}<div class='side-menu'>One, two</div></div><div class='share-box'>Share</div>"
+        assert html_text.main_text(page) == "The article, with its text.\nIt goes on, and on."
+
+
+def test_many_blank_lines_have_no_licence(spark):
+    docs = spark.createDataFrame([(1, "\n" * 1_000_000 + "Copyright 2020 A B")], "doc_id int, text string")
+    assert docs.select(licenses.digest(F.col("text"))).first()[0] is None
+
+
+def test_numerals_have_no_language():
+    sample = {"en": language.compressor("some text"), "fr": language.compressor("du texte")}
+    assert [language.classify(t, sample, 0.0)[0] for t in ("²", "½ 12", "")] == ["und"] * 3
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>", ""), ("only text", "only text"),
     ("<nav>Menu, menu.</nav><article><h1>A&amp;B</h1><p>One <b>two.<br><p>Three\n four.</article>"
