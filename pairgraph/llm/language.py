@@ -79,7 +79,8 @@ def classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor],
              min_margin: float) -> tuple[str, float, bool]:
     """The best language of one text, its lead over the second, and whether that suffices."""
     words = letters(text or "")
-    if not compressors or not words.strip():
+    # Numerals such as a half or a Roman eight are word characters, but no letters.
+    if not compressors or not any(map(str.isalpha, words)):
         return UNKNOWN, 0.0, False
     data = words.encode("utf-8", "replace")
     blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

@@ -41,8 +41,9 @@ def lines_of(text: Column) -> Column:
 def line_values(text: Column) -> Column:
     """Two arrays for the lines of a text: a hash of what each says, and about how many words."""
     def values(said: Column) -> Column:
-        words = F.transform(said, lambda s: (F.length(s) - F.length(F.replace(s, F.lit(" ")))
-                                             + F.when(s != "", 1).otherwise(0)))
+        spaces = F.transform(said, lambda s: F.when(s.contains("  "), F.regexp_replace(s, " +", " ")).otherwise(s))
+        words = F.transform(spaces, lambda s: (F.length(s) - F.length(F.replace(s, F.lit(" ")))
+                                               + F.when(s != "", 1).otherwise(0)))
         return F.struct(F.transform(said, lambda s: F.xxhash64(s)).alias("h"), words.alias("w"))
     return let(F.transform(lines_of(text), lambda line: F.btrim(line, F.lit(BLANK))), values)
 
@@ -75,14 +76,18 @@ def least_passages(h: Column, w: Column) -> Column:
 
 
 def repeated_passages(found: DataFrame) -> DataFrame:
-    """(doc, start, end) of each least passage that occurs earlier, from (doc, passages)."""
+    """(doc, start, end) of each least passage that occurs earlier, from (doc, passages).
+
+    In one text a repeat starts after the end of the first; what overlaps it belongs to it.
+    """
     places = found.select("doc", F.inline("passages"))
-    firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "start")).alias("first"),
+    firsts = (places.groupBy("g").agg(F.min(F.struct("doc", "start", "end")).alias("first"),
                                       F.count("*").alias("n")).where("n > 1").drop("n"))
     # Stored, so that both sides of the join are plain exchanges, whose hot keys Spark can split.
     firsts = write_table(firsts, fresh_dir(found.sparkSession, "first-places"))
-    return (places.join(firsts, "g").where(F.struct("doc", "start") > F.col("first"))
-            .select("doc", "start", "end"))
+    later = (F.col("doc") > F.col("first.doc")) | (
+        (F.col("doc") == F.col("first.doc")) & (F.col("start") >= F.col("first.end")))
+    return places.join(firsts, "g").where(later).select("doc", "start", "end")
 
 
 def lines_within(passages: Column) -> Column:
