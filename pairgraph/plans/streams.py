@@ -33,10 +33,10 @@ def citation_stream_ingest(spark: SparkSession, data_dir: str, output: str | Non
 
 def citation_stream_daily_counts(spark: SparkSession, data_dir: str, output: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct accepted citations received per paper per UTC day."""
+    """Distinct accepted citations received per paper per UTC day; each day is stored once, when final."""
     store, _ = _citations(spark, data_dir, "citation_stream_daily_counts", output, ("daily",),
                           max_files_per_trigger)
-    return CS.stored_daily_counts(spark, store)
+    return CS.stored_daily_counts(spark, store).drop("final")
 
 
 def citation_stream_neighbour_counts(spark: SparkSession, data_dir: str,
@@ -59,10 +59,10 @@ def citation_stream_common_neighbours(spark: SparkSession, data_dir: str,
 
 def paper_feed_stream_upsert(spark: SparkSession, data_dir: str, output: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """The papers table with the streamed feed applied (latest version per id)."""
+    """The papers table with the streamed feed applied (latest version per id), stored after each batch."""
     store = FS.FeedStore(output_dir(spark, "paper_feed_stream_upsert", output))
-    FS.run_paper_feed(stream_table(spark, data_dir, "paper_feed", max_files_per_trigger), store)
     papers, = tables(spark, data_dir, "papers")
+    FS.run_paper_feed(stream_table(spark, data_dir, "paper_feed", max_files_per_trigger), store, papers)
     return FS.stored_papers(spark, store, papers)
 
 

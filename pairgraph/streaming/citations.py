@@ -10,9 +10,13 @@ The stream is processed in micro-batches (``foreachBatch``).  Each batch:
    an earlier batch already stored (an anti-join against the stored events of the same
    event dates, which prunes to a few date partitions);
 3. appends the new events to the events log and the requested derived changes:
-   per-day count deltas, per-paper count deltas (with first-seen citing pairs for distinct
-   citers), and recomputed common-neighbour values of the labelled pairs whose endpoints
-   gained an edge.
+   the counts of the days that became final, per-paper count deltas (with first-seen citing
+   pairs for distinct citers), and recomputed common-neighbour values of the labelled pairs
+   whose endpoints gained an edge.
+
+A day is final once the stream has reached a row delivered so late that any further event of
+that day would be rejected.  Its counts are then taken from the stored events of that day alone
+and written once; they never change afterwards.
 
 All logs are append-only batch changelogs (see ``changelog``), so a restart from the
 query checkpoint neither loses nor double-counts a batch, and the result does not depend
@@ -24,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgraph.operators import graph as G
@@ -46,7 +50,9 @@ class CitationStore:
         self.root = root.rstrip("/")
         self.events = self.root + "/events"
         self.quarantine = self.root + "/too_late"
-        self.daily = self.root + "/daily_counts"
+        self.final_days = self.root + "/final_days"
+        self.after_final = self.root + "/after_final"
+        self.reached = self.root + "/reached"
         self.neighbours = self.root + "/neighbour_counts"
         self.citer_pairs = self.root + "/citer_pairs"
         self.common_neighbours = self.root + "/common_neighbours"
@@ -61,6 +67,54 @@ def _first_deliveries(accepted: DataFrame) -> DataFrame:
         F.to_date(F.col("f.event_time")).alias("event_date"))
 
 
+def _with_day(events: DataFrame, lateness: str) -> DataFrame:
+    """Events with the UTC day they fall on, and when in the stream that day is final."""
+    day = F.window("event_time", "1 day")
+    return (events.withColumns({"window_start": day.start, "window_end": day.end})
+            .withColumn("final_at", F.unix_micros(F.col("window_end") + F.expr(f"INTERVAL {lateness}"))))
+
+
+def _not_final_before(micros: int, lateness: str) -> Column:
+    """Limits stored events to the folders of days that were open then, and one more for time zones."""
+    return F.col("event_date") >= F.to_date(
+        F.timestamp_micros(F.lit(micros)) - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 2 DAYS"))
+
+
+def _count_days(events: DataFrame) -> DataFrame:
+    return events.groupBy("cited", "window_start", "window_end").agg(F.count("*").alias("citations"))
+
+
+def reached(spark: SparkSession, store: CitationStore, before: int | None = None) -> int | None:
+    """The latest delivery time seen (in batches before the given one), in microseconds."""
+    log = read_log(spark, store.reached) if before is None else read_before(spark, store.reached, before)
+    return None if log is None else log.agg(F.max("micros")).first()[0]
+
+
+def _finish_days(batch: DataFrame, new: DataFrame, batch_id: int, store: CitationStore, lateness: str) -> None:
+    """Write the counts of the days that became final with this batch.
+
+    Deliveries come in order.  Should a file be delivered after its days were final all the same,
+    its events go to ``after_final`` and the written counts stay.
+    """
+    spark = batch.sparkSession
+    since = reached(spark, store, batch_id)
+    now = batch.agg(F.max(F.unix_micros("ingest_time"))).first()[0]
+    if now is None:
+        return
+    if since is not None:
+        now = max(now, since)
+        append_batch(_with_day(new, lateness).where(F.col("final_at") <= since).select(new.columns),
+                     store.after_final, batch_id)
+    events = read_log(spark, store.events).where(F.col("batch_id") <= batch_id)
+    if since is not None:
+        events = events.where(_not_final_before(since, lateness))
+    closed = F.col("final_at") <= now
+    if since is not None:
+        closed &= F.col("final_at") > since
+    append_batch(_count_days(_with_day(events, lateness).where(closed)), store.final_days, batch_id)
+    append_batch(spark.range(1).select(F.lit(now).cast("long").alias("micros")), store.reached, batch_id)
+
+
 def process_batch(batch: DataFrame, batch_id: int, store: CitationStore,
                   derived: Iterable[str] = (), labeled_pairs: DataFrame | None = None,
                   lateness: str = LATENESS) -> None:
@@ -82,10 +136,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: CitationStore,
     append_batch(new, store.events, batch_id, partition_by=["event_date"])
 
     if "daily" in derived:
-        day = F.window("event_time", "1 day")
-        delta = new.groupBy("cited", day.start.alias("window_start")) \
-            .agg(F.count(F.lit(1)).alias("n"))
-        append_batch(delta, store.daily, batch_id)
+        _finish_days(batch, new, batch_id, store, lateness)
 
     if "neighbours" in derived:
         pairs = new.select("cited", "citing").distinct()
@@ -150,12 +201,18 @@ def stored_events(spark: SparkSession, store: CitationStore) -> DataFrame:
         F.col("f.event_time").alias("event_time"), F.col("f.ingest_time").alias("ingest_time"))
 
 
-def stored_daily_counts(spark: SparkSession, store: CitationStore) -> DataFrame:
-    """(cited, window_start, window_end, citations): distinct accepted events per UTC day."""
-    log = read_log(spark, store.daily)
-    return log.groupBy("cited", "window_start").agg(F.sum("n").alias("citations")).select(
-        "cited", "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"), "citations")
+def stored_daily_counts(spark: SparkSession, store: CitationStore, lateness: str = LATENESS) -> DataFrame:
+    """(cited, window_start, window_end, citations, final): distinct accepted events per UTC day.
+
+    Final days are as written; those still open are counted from their stored events.
+    """
+    until = reached(spark, store)
+    events = read_log(spark, store.events)
+    if until is None:
+        return _count_days(_with_day(events, lateness)).withColumn("final", F.lit(False))
+    still_open = _count_days(_with_day(events.where(_not_final_before(until, lateness)), lateness).where(F.col("final_at") > until))
+    return (read_log(spark, store.final_days).drop("batch_id").withColumn("final", F.lit(True))
+            .unionByName(still_open.withColumn("final", F.lit(False))))
 
 
 def stored_neighbour_counts(spark: SparkSession, store: CitationStore) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pairgraph.plans import streams
+from pairgraph.steps import finished
+from pairgraph.streaming.citations import CitationStore, process_batch, stored_daily_counts
 
 TABLES = ["papers", "labeled_pairs", "candidate_pairs", "stop_words"]
 
@@ -72,3 +74,61 @@ def test_restart_resumes_without_loss_or_duplicates(spark, data_root, split_dir,
     assert resumed == _rows(streams.citation_stream_neighbour_counts(spark, full_dir))
     again = _rows(streams.citation_stream_neighbour_counts(spark, partial, output=out))
     assert again == resumed
+
+
+def _events(spark, rows, path):
+    """A delivery of events given as (id, hour of the event, hour of the delivery)."""
+    hour = "timestamp_seconds(1767225600 + 3600 * {})"  # from 2026-01-01 on
+    spark.createDataFrame(rows, "event_id long, event long, ingest long").selectExpr(
+        "event_id", "event_id + 100 AS citing", "7L AS cited", f"{hour.format('event')} AS event_time",
+        f"{hour.format('ingest')} AS ingest_time").coalesce(1).write.parquet(path)
+
+
+def test_each_day_is_written_once_when_final(spark, tmp_path):
+    table, out = str(tmp_path / "in/citation_events.parquet"), str(tmp_path / "out")
+    store = CitationStore(out)
+
+    def deliver(name, rows):
+        _events(spark, rows, f"{table}/{name}")
+        found = streams.citation_stream_daily_counts(spark, str(tmp_path / "in"), output=out)
+        written = spark.read.parquet(store.final_days).orderBy("window_start").collect()
+        return [r["citations"] for r in found.orderBy("window_start").collect()], [r["citations"] for r in written]
+
+    # The first day ends at hour 24 and is final at hour 96.
+    assert deliver("a", [(1, 1, 2), (2, 23, 24), (3, 30, 31)]) == ([2, 1], [])
+    assert deliver("b", [(1, 1, 40), (4, 23, 95)]) == ([3, 1], [])
+    assert deliver("c", [(5, 95, 96), (6, 20, 96)]) == ([3, 1, 1], [3])
+    # Delivered against the order of the stream: kept apart, and the final day stays.
+    assert deliver("d", [(7, 22, 90), (8, 47, 119)]) == ([3, 2, 1], [3])
+    assert [r["event_id"] for r in spark.read.parquet(store.after_final).collect()] == [7]
+    assert deliver("e", [(9, 300, 300)]) == ([3, 2, 1, 1], [3, 2, 1])
+    assert streams.citation_stream_daily_counts(spark, str(tmp_path / "in"), output=out).count() == 4
+
+
+def test_replayed_batch_writes_the_same_days(spark, tmp_path):
+    _events(spark, [(1, 1, 2), (2, 200, 200)], str(tmp_path / "events"))
+    store, batch = CitationStore(str(tmp_path / "out")), spark.read.parquet(str(tmp_path / "events"))
+    for _ in range(2):
+        process_batch(batch, 0, store, ("daily",))
+    assert sorted((r["citations"], r["final"]) for r in stored_daily_counts(spark, store).collect()) == [
+        (1, False), (1, True)]
+
+
+def test_older_versions_of_a_paper_change_nothing(spark, tmp_path):
+    """Feed records made up for the test, delivered in three batches."""
+    papers = spark.createDataFrame([(1, 2000, "stored", "A", "J", "x"), (2, 2000, "kept", None, None, None)],
+                                   "id long, pub_year int, title string, authors string, journal string, abstract string")
+    papers.write.parquet(str(tmp_path / "in/papers.parquet"))
+    out = str(tmp_path / "out")
+    titles = []
+    for number, rows in enumerate([[(1, 10, "1,2001,new,,,"), (2, 10, "3,2001,added,A,J,x")],
+                                   [(3, 5, "1,2001,older,A,J,x"), (4, 11, "bad")],
+                                   [(5, 10, "1,2002,latest,A,J,x")]]):
+        spark.createDataFrame(rows, "seq long, t long, line string").selectExpr(
+            "seq", "timestamp_seconds(t) AS arrived_at", "line").write.parquet(
+                str(tmp_path / f"in/paper_feed.parquet/{number}"))
+        found = streams.paper_feed_stream_upsert(spark, str(tmp_path / "in"), output=out)
+        titles.append([r["title"] for r in found.orderBy("id").collect()])
+    assert titles == [["new", "kept", "added"]] * 2 + [["latest", "kept", "added"]]
+    number, stored = finished(spark, out, "papers")
+    assert number >= 2 and stored.count() == 3 and spark.read.parquet(out + "/quarantine").count() == 1
