@@ -15,6 +15,8 @@ authors and abstract stay alone.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,25 +82,28 @@ def blocks(records: DataFrame) -> DataFrame:
     """(block, id): the blocks that each record is compared in, none much above ``BLOCK`` records.
 
     What all divisions leave too large, records alike in all of these, is dealt out by a hash of the
-    whole record.
+    whole record.  Each division is stored, so that the next one reads only what it has to divide.
     """
-    found = None
-    for way, (first, *more) in block_keys().items():
-        rows = records.select("id", "same", F.xxhash64(F.lit(way), first).alias("block"),
-                              F.array([F.xxhash64(F.lit(i), m) for i, m in enumerate(more)]).alias("more"),
-                              first.isNotNull().alias("has")).where("has").drop("has")
-        parts = []
-        for depth in range(len(more) + 1):
-            large = rows.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-            parts.append(rows.join(large, "block", "left_anti").select("block", "id"))
-            rows = rows.join(large, "block")
-            if depth < len(more):
-                rows = rows.select("id", "same", F.xxhash64("block", F.get("more", F.lit(depth))).alias("block"), "more")
+    spark, keys = records.sparkSession, block_keys()
+    ways = F.array([F.when(first.isNotNull(), F.struct(
+        F.xxhash64(F.lit(way), first).alias("block"),
+        F.array([F.xxhash64(F.lit(i), m) for i, m in enumerate(more)]).alias("more")))
+        for way, (first, *more) in keys.items()])
+    rows = write_table(records.select("id", "same", F.explode(ways).alias("way")).where("way IS NOT NULL")
+                       .select("id", "same", "way.*"), fresh_dir(spark, "open-blocks"))
+    small = []
+    for depth in range(max(map(len, keys.values())) + 1):
+        sizes = rows.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+        sized = write_table(rows.join(sizes, "block", "left"), fresh_dir(spark, "sized-blocks"))
+        small.append(sized.where("n IS NULL").select("block", "id"))
+        large = sized.where("n IS NOT NULL")
+        if large.isEmpty():
+            break
+        rows = large.select("id", "same", F.xxhash64("block", F.get("more", F.lit(depth))).alias("block"), "more")
+    else:
         dealt = F.pmod(F.xxhash64("same"), F.ceil(F.col("n") / BLOCK))
-        parts.append(rows.select(F.xxhash64("block", dealt).alias("block"), "id"))
-        for part in parts:
-            found = part if found is None else found.unionAll(part)
-    return found
+        small.append(large.select(F.xxhash64("block", dealt).alias("block"), "id"))
+    return reduce(DataFrame.unionAll, small)
 
 
 def compared(pairs: DataFrame) -> DataFrame:
@@ -181,7 +186,8 @@ def resolve_papers(papers: DataFrame) -> DataFrame:
     firsts = rows.groupBy(alone.alias("key")).agg(F.min("id").alias("first"))
     of = write_table(rows.select("id", alone.alias("key")).join(firsts, "key").select("id", "first"),
                      fresh_dir(spark, "equal-records"))
-    distinct = rows.where("same IS NOT NULL").join(of.where("id = first").select("id"), "id", "left_semi")
+    distinct = write_table(rows.where("same IS NOT NULL").join(of.where("id = first").select("id"), "id", "left_semi"),
+                           fresh_dir(spark, "distinct-records"))
     joined = components(matching_pairs(distinct).select("a", "b")).select(F.col("id").alias("first"), "component")
     return of.join(joined, "first", "left").select(
         F.col("id").alias("record_id"), F.coalesce("component", "first").alias("paper_id"))
