@@ -1,9 +1,10 @@
-"""Attaching wide attributes to pairs, and words as numbers."""
+"""Attaching wide attributes to pairs, words as numbers, and common neighbours around hubs."""
 
 from collections import Counter
 
 import pytest
 
+from pairgraph.operators import graph as G
 from pairgraph.operators.features import word_codes
 from pairgraph.operators.pairs import attach_endpoints, attach_wide_endpoints
 
@@ -39,3 +40,19 @@ def test_equal_numbers_mean_equal_words(spark, bits):
     codes = {(words[r.id], r.title_tok[0]) for r in rows}
     assert len(codes) == len({c for _, c in codes}) == len(set(words))
     assert all(isinstance(r.title_tok[0], int) and r.journal_tok is None for r in rows)
+
+
+@pytest.mark.parametrize("longest", [0, 6, 1000])
+def test_common_neighbours_with_and_without_hubs(spark, longest):
+    edges = [(0, n) for n in range(1, 12)] + [(1, 2), (2, 1), (1, 3), (1, 3), (2, 3), (2, 3), (2, 3), (4, 4), (4, 5)]
+    near = {}
+    for a, b in edges:
+        near.setdefault(a, Counter())[b] += 1
+        near.setdefault(b, Counter())[a] += 1
+    df = spark.createDataFrame([*edges, (1, 99)], "src bigint, dst bigint")
+    counts = G.neighbour_counts(df.where("dst <> 99"))
+    for mode in ("bag", "set"):
+        got = {(r.src, r.dst): r.common_neighbours
+               for r in G.neighbour_overlap(df, counts, mode, longest=longest).collect()}
+        assert got == {(a, b): sum((near[a] & near.get(b, Counter())).values()) if mode == "bag"
+                       else len(near[a].keys() & near.get(b, Counter()).keys()) for a, b in {*edges, (1, 99)}}
